@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,26 +41,25 @@ def build_session(master: str | None = None, app_name: str = "larder",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs.
 
-    On a cluster this setting names storage every executor can reach, and it is used as is.
-    Only a local-mode session without the setting gets a fresh private folder, which is then
-    registered on the session so later calls agree.
+    It is ``spark.checkpoint.dir`` when the cluster names one (storage every executor can
+    reach), else the folder already given to ``SparkContext.setCheckpointDir``. Only a
+    local-mode session with neither gets a fresh private folder, which is then registered as
+    its checkpoint folder so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="larder-run-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="larder-run-"))
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
@@ -71,6 +69,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: it writes below the shared checkpoint root."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd-checkpoints")
+    root = checkpoint_root(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
