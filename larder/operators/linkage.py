@@ -40,7 +40,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ensure_rdd_checkpoint_dir(spark)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
+            .distinct()).checkpoint()
     labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).checkpoint()
     for _ in range(max_rounds):
         # Each node takes the smallest label among itself and its neighbours ...
@@ -66,10 +66,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
 def cluster(df: DataFrame, node: str, link_keys: Sequence[Column],
             cluster_name: str = "cluster_id") -> DataFrame:
-    """``node, cluster_name`` for every row of ``df``: linked rows share the smallest id."""
+    """``node, cluster_name`` for every row of ``df``: linked rows share the smallest id.
+
+    Only nodes with at least one link take part in the iterations; every other node is its
+    own cluster and joins back at the end.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    names = [f"_link{i}" for i in range(len(link_keys))]
+    keyed = df.select(node, *[k.alias(n) for k, n in zip(link_keys, names)]).checkpoint()
     edges = None
-    for link_key in link_keys:
-        part = star_edges(df, node, link_key)
+    for name in names:
+        part = star_edges(keyed, node, F.col(name))
         edges = part if edges is None else edges.unionByName(part)
-    comps = connected_components(df.select(node).distinct(), edges, node)
-    return comps.withColumnRenamed("component", cluster_name)
+    edges = edges.checkpoint()
+    linked = (edges.select(F.col("src").alias(node))
+              .unionByName(edges.select(F.col("dst").alias(node))).distinct())
+    comps = connected_components(linked, edges, node)
+    return (keyed.select(node).distinct().join(comps, node, "left")
+            .select(node, F.coalesce("component", node).alias(cluster_name)))

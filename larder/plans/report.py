@@ -230,10 +230,26 @@ def report_end_to_end(spark: SparkSession, data_dir: str,
     store = TableStore(spark, f"{root}/tables")
     relations = EtlRelations.from_dir(spark, data_dir).materialized(f"{root}/_work")
     publish(relations.tables, store)
-    return report_from_store(store)
+    return report_from_store(store, work_dir=f"{root}/_work")
 
 
-def report_from_store(store: TableStore, k: int = TOP_K) -> DataFrame:
+# The view columns the report reads.
+REPORT_COLUMNS = ["order_id", "customer_id", "state", *COURSES, "total_spent", "name", "email",
+                  "phone_number"]
+
+
+def report_from_store(store: TableStore, k: int = TOP_K,
+                      work_dir: str | None = None) -> DataFrame:
+    """The report over the published tables.
+
+    With ``work_dir`` the view (only the columns the report reads) is joined once and
+    written there, and the nine parts read it instead of each repeating the joins.
+    """
     tables = {name: store.read(name) for name in
               ("orders", "customer_info", "customer_stats", "credit_cards")}
-    return report_rows(view_of(tables), k)
+    view = view_of(tables)
+    if work_dir:
+        spark = view.sparkSession
+        view.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/view")
+        view = spark.read.parquet(f"{work_dir}/view")
+    return report_rows(view, k)
