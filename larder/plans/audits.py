@@ -14,6 +14,9 @@ from larder.session import new_work_dir
 from larder.sources import raw
 from larder.sources.csv_files import read_csv_as_text, write_csv
 
+# Landing files carry the day they were written in their path, as YYYY-MM-DD.
+LANDING_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+
 # Expected ranges of an order: 1 to 10 items and a bill of 100 to 1000 dollars, inclusive.
 ORDER_BOUNDS = {"items": (1, 10), "total": (100, 1000)}
 
@@ -146,3 +149,22 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  ORDER_COLUMNS))
             .unionByName(audits.duplicate_counts(raw.stats(spark, data_dir), "guest_stats",
                                                  STATS_COLUMNS)))
+
+
+def late_landings(orders: DataFrame) -> DataFrame:
+    """Landed order rows whose landing file is dated after the day they were received.
+
+    ``landed_on`` is the first YYYY-MM-DD date in the file path; rows whose path has no
+    valid date are not judged. ``delay_days`` is the number of days between receipt and landing.
+    """
+    landed_on = F.try_to_date(F.regexp_extract("src_file", LANDING_DAY_PATTERN, 1),
+                              "yyyy-MM-dd")
+    received_on = F.to_date("received_at")
+    return (orders.select("order_id", "customer_id", "src_file", "received_at",
+                          landed_on.alias("landed_on"))
+            .where(F.col("landed_on") > received_on)
+            .withColumn("delay_days", F.datediff("landed_on", received_on).cast("long")))
+
+
+def late_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_landings(raw.orders(spark, data_dir))

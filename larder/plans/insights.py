@@ -11,7 +11,8 @@ from larder.operators.linkage import cluster
 from larder.operators.stats import reconcile_stats, recompute_stats
 from larder.plans.etl import EtlRelations
 from larder.plans.report import view_of
-from larder.schemas import COURSES
+from larder.schemas import COURSES, ORDER_COLUMNS
+from larder.sources import raw
 
 # Dishes reported as frequent: a share of at least 5% of their course's non-NULL rows.
 FREQUENT_DISH_SHARE = 0.05
@@ -65,3 +66,26 @@ def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = EtlRelations.from_dir(spark, data_dir).orders
     return frequent_values(orders, COURSES, FREQUENT_DISH_SHARE)
+
+
+def first_receipts(orders: DataFrame) -> DataFrame:
+    """Each distinct order (eight fields) with the day it was first received."""
+    return (orders.groupBy(*ORDER_COLUMNS).agg(F.min("received_at").alias("first_received"))
+            .withColumn("day", F.to_date("first_received")))
+
+
+def daily_volume(orders: DataFrame) -> DataFrame:
+    """Per day of first receipt: distinct orders, distinct customers and their bills' sum.
+
+    Re-sent copies count on the day their first copy arrived; corrections of an order are
+    separate distinct orders and each adds its bill.
+    """
+    firsts = first_receipts(orders)
+    return firsts.groupBy("day").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("total").alias("spend"))
+
+
+def daily_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_volume(raw.orders(spark, data_dir))
