@@ -24,24 +24,29 @@ def attach_stats(customers: DataFrame, stats: DataFrame, key: str = "customer_id
 
 
 def consolidate(customers_stats: DataFrame, orders: DataFrame,
-                key: str = "customer_id") -> DataFrame:
+                key: str = "customer_id", order_keys: DataFrame | None = None) -> DataFrame:
     """Left join of customer rows to their orders, keeping customers without orders.
 
     Written as an inner join plus the customers that have no order (with NULL order
     columns): the inner join lets the skewed order side be split, and the anti join only
     needs the distinct keys of the orders, which collapse before the shuffle.
+    ``order_keys`` may give those keys from a cheaper source (the raw orders); by default
+    they are taken from ``orders``.
     """
     order_cols = [c for c in orders.columns if c != key]
     matched = customers_stats.join(orders, key, "inner")
-    ordering_keys = orders.select(key).where(F.col(key).isNotNull()).distinct()
+    if order_keys is None:
+        order_keys = orders.select(key)
+    ordering_keys = order_keys.select(key).where(F.col(key).isNotNull()).distinct()
     placeholders = (customers_stats.join(ordering_keys, key, "left_anti")
                     .select(*customers_stats.columns, *_null_columns(orders, order_cols)))
     return matched.unionByName(placeholders)
 
 
-def wide_relation(customers: DataFrame, stats: DataFrame, orders: DataFrame) -> DataFrame:
+def wide_relation(customers: DataFrame, stats: DataFrame, orders: DataFrame,
+                  order_keys: DataFrame | None = None) -> DataFrame:
     """Customers, their distinct statistics rows and their distinct orders, in one relation."""
-    wide = consolidate(attach_stats(customers, stats), orders)
+    wide = consolidate(attach_stats(customers, stats), orders, order_keys=order_keys)
     return wide.select(*WIDE_COLUMNS)
 
 

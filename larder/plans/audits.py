@@ -137,8 +137,7 @@ def orphan_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     rel = EtlRelations.from_dir(spark, data_dir)
-    ordering = rel.orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return rel.customers.join(ordering, "customer_id", "left_anti") \
+    return rel.customers.join(rel.order_keys, "customer_id", "left_anti") \
         .select("customer_id", "name", "state")
 
 

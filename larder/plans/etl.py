@@ -47,6 +47,22 @@ class EtlRelations:
         return cls(raw.profiles(spark, data_dir), raw.stats(spark, data_dir),
                    raw.orders(spark, data_dir))
 
+    @classmethod
+    def shared_dimensions(cls, spark: SparkSession, data_dir: str,
+                          label: str = "dimensions") -> "EtlRelations":
+        """Relations whose cleaned customers and distinct statistics are written once.
+
+        Jobs that join orders to several customer-level tables (the wide relation, the
+        report view) use the customers in more than one branch of their plan. Column pruning
+        gives each branch a different projection, so Spark cannot reuse one branch's
+        exchange for another and would deduplicate and key the customers once per branch.
+        Writing the two customer-sized relations to a new folder below the checkpoint root
+        runs that work once and gives the optimizer exact sizes for its join choices; the
+        order-sized relation stays lazy and is read once.
+        """
+        return cls.from_dir(spark, data_dir).materialized(new_work_dir(spark, label),
+                                                          names=("customers", "stats"))
+
     @cached_property
     def customers(self) -> DataFrame:
         return customer_plans.clean(self.profiles)
@@ -59,13 +75,23 @@ class EtlRelations:
     def orders(self) -> DataFrame:
         return dedup_orders(self.orders_raw)
 
+    @cached_property
+    def order_keys(self) -> DataFrame:
+        """Distinct non-NULL customer keys of the orders.
+
+        Deduplicating order rows never removes a key, so the keys come from the raw orders
+        with only the key column read, not from the distinct eight-field order rows.
+        """
+        return (self.orders_raw.select("customer_id").where(F.col("customer_id").isNotNull())
+                .distinct())
+
     @cached_property
     def customers_stats(self) -> DataFrame:
         return joins.attach_stats(self.customers, self.stats)
 
     @cached_property
     def wide(self) -> DataFrame:
-        return joins.wide_relation(self.customers, self.stats, self.orders)
+        return joins.wide_relation(self.customers, self.stats, self.orders, self.order_keys)
 
     @cached_property
     def tables(self) -> dict[str, DataFrame]:
@@ -76,15 +102,17 @@ class EtlRelations:
             "customer_stats": joins.table_customer_stats(self.customers_stats),
         }
 
-    def materialized(self, work_dir: str) -> "EtlRelations":
-        """A copy whose customers, statistics and orders are written once and read back.
+    def materialized(self, work_dir: str,
+                     names: tuple[str, ...] = ("customers", "stats", "orders")) -> "EtlRelations":
+        """A copy whose relations ``names`` (by default customers, statistics and orders) are
+        written once and read back.
 
         The written tables cut the lineage: a lost executor re-reads them instead of
         re-running deduplication and key assignment.
         """
         spark = self.profiles.sparkSession
         parts = {}
-        for name in ("customers", "stats", "orders"):
+        for name in names:
             path = f"{work_dir}/{name}"
             getattr(self, name).write.mode("overwrite").parquet(path)
             parts[name] = spark.read.parquet(path)
@@ -104,7 +132,7 @@ def join_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EtlRelations.from_dir(spark, data_dir).wide
+    return EtlRelations.shared_dimensions(spark, data_dir).wide
 
 
 def split_card_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +148,7 @@ def contact_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EtlRelations.from_dir(spark, data_dir).tables["orders"]
+    return EtlRelations.shared_dimensions(spark, data_dir).tables["orders"]
 
 
 def table_credit_cards(spark: SparkSession, data_dir: str) -> DataFrame:

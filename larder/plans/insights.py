@@ -27,7 +27,7 @@ def recompute_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    rel = EtlRelations.from_dir(spark, data_dir)
+    rel = EtlRelations.shared_dimensions(spark, data_dir)
     return reconcile_stats(rel.stats, recompute_stats(rel.orders, rel.customers), rel.customers)
 
 
@@ -54,12 +54,12 @@ def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = view_of(EtlRelations.from_dir(spark, data_dir).tables)
+    view = view_of(EtlRelations.shared_dimensions(spark, data_dir).tables)
     return approx_distinct_by(view, "state", "order_id")
 
 
 def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = view_of(EtlRelations.from_dir(spark, data_dir).tables)
+    view = view_of(EtlRelations.shared_dimensions(spark, data_dir).tables)
     return approx_distinct_by(view, "state", "customer_id")
 
 

@@ -124,7 +124,7 @@ def report_rows(view: DataFrame, k: int = TOP_K) -> DataFrame:
 # Jobs over the raw inputs: the ETL's tables are built lazily, then the view.
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return EtlRelations.from_dir(spark, data_dir).tables
+    return EtlRelations.shared_dimensions(spark, data_dir).tables
 
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
