@@ -101,6 +101,32 @@ def state_summary_of(view: DataFrame) -> DataFrame:
     return counts.join(bills, "state", "left").select("state", "orders", "customers", "spend")
 
 
+def state_spend_per_customer_of(view: DataFrame) -> DataFrame:
+    """Per state: customers, customers with at least one order, spend over distinct
+    (order, bill) pairs as in ``state_summary_of``, and the spend per customer two ways.
+
+    ``spend_per_customer`` divides by every customer of the state, so customers without
+    orders count as spending nothing; ``spend_per_ordering_customer`` divides by those with
+    orders only and is NULL for a state without any. Both are aggregations combined
+    map-side, so a state holding a third of the rows still reaches its reducer pre-counted.
+    """
+    rows = view.where(F.col("state").isNotNull())
+    counts = rows.groupBy("state").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct(F.when(F.col("order_id").isNotNull(), F.col("customer_id")))
+        .alias("ordering_customers"))
+    bills = (rows.where(F.col("order_id").isNotNull() & F.col("total").isNotNull())
+             .select("state", "order_id", "total").distinct()
+             .groupBy("state").agg(F.sum("total").alias("spend")))
+    spend = F.coalesce(F.col("spend"), F.lit(0)).cast("double")
+    return (counts.join(bills, "state", "left")
+            .select("state", "customers", "ordering_customers", "spend",
+                    F.when(F.col("customers") > 0, spend / F.col("customers"))
+                    .alias("spend_per_customer"),
+                    F.when(F.col("ordering_customers") > 0, spend / F.col("ordering_customers"))
+                    .alias("spend_per_ordering_customer")))
+
+
 def report_rows(view: DataFrame, k: int = TOP_K) -> DataFrame:
     """The whole report as one result: ``report, rank, label, value``."""
     parts = [average_spend_of(view).select(F.lit("average_spend").alias("report"),
@@ -223,6 +249,10 @@ def state_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_summary_of(_view(spark, data_dir))
 
 
+def state_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_spend_per_customer_of(_view(spark, data_dir))
+
+
 def report_end_to_end(spark: SparkSession, data_dir: str,
                       out_root: str | None = None) -> DataFrame:
     """Publish the four tables, then run the whole report on the tables read back."""
