@@ -10,7 +10,7 @@ from larder import functions as fx
 from larder.operators import audits
 from larder.plans.etl import EtlRelations
 from larder.schemas import DEMOGRAPHIC_FIELDS, ORDER_COLUMNS, STATS_COLUMNS
-from larder.session import new_work_dir
+from larder.session import new_work_dir, run_concurrently
 from larder.sources import raw
 from larder.sources.csv_files import read_csv_as_text, write_csv
 
@@ -52,11 +52,10 @@ def review_sets(customers: DataFrame) -> dict[str, DataFrame]:
 def write_review_files(customers: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the four review sets as headed CSV folders ``<out_dir>/<label>``, replacing
     earlier ones; the customer key leads in every file."""
-    paths = {}
-    for label, rows in review_sets(customers).items():
-        path = f"{out_dir}/{label}"
-        write_csv(rows, path)
-        paths[label] = path
+    sets = review_sets(customers)
+    paths = {label: f"{out_dir}/{label}" for label in sets}
+    run_concurrently({label: (lambda rows=rows, path=paths[label]: write_csv(rows, path))
+                      for label, rows in sets.items()})
     return paths
 
 

@@ -18,7 +18,7 @@ from larder.operators import joins
 from larder.operators.dedup import distinct_rows
 from larder.plans import customers as customer_plans
 from larder.schemas import CARD_COLUMNS, CONTACT_COLUMNS, ORDER_COLUMNS, STATS_COLUMNS
-from larder.session import new_work_dir
+from larder.session import new_work_dir, run_concurrently
 from larder.sources import raw
 from larder.sources.table_store import TableStore
 
@@ -111,11 +111,12 @@ class EtlRelations:
         re-running deduplication and key assignment.
         """
         spark = self.profiles.sparkSession
-        parts = {}
-        for name in names:
-            path = f"{work_dir}/{name}"
-            getattr(self, name).write.mode("overwrite").parquet(path)
-            parts[name] = spark.read.parquet(path)
+        paths = {name: f"{work_dir}/{name}" for name in names}
+        frames = {name: getattr(self, name) for name in names}
+        run_concurrently({name: (lambda df=frames[name], path=paths[name]:
+                                 df.write.mode("overwrite").parquet(path))
+                          for name in names})
+        parts = {name: spark.read.parquet(path) for name, path in paths.items()}
         copy = EtlRelations(self.profiles, self.stats_raw, self.orders_raw)
         copy.__dict__.update(parts)
         return copy
@@ -170,11 +171,10 @@ def publish(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
 
     The counts read the committed versions back, so they describe what readers will see.
     """
-    counts = []
-    for name in PUBLISHED_TABLES:
-        store.write(tables[name], name)
-        counts.append(store.read(name).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+    run_concurrently({name: (lambda name=name: store.write(tables[name], name))
+                      for name in PUBLISHED_TABLES})
+    counts = [store.read(name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name in PUBLISHED_TABLES]
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)

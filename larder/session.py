@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Independent sink jobs submitted at once. Each small job (an audit, a review file, one
+# table) uses only part of the cluster; running a few side by side keeps executors busy.
+CONCURRENT_JOBS = 4
+
 # Settings every job relies on: adaptive execution (runtime coalescing and skew-join
 # splitting), UTC timestamps, binary string ordering, and no web UI.
 DEFAULT_CONF = {
@@ -72,3 +81,17 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+
+
+def run_concurrently(actions: Mapping[str, Callable[[], T]],
+                     max_workers: int = CONCURRENT_JOBS) -> dict[str, T]:
+    """Run independent Spark actions from a few driver threads; results keyed like ``actions``.
+
+    Spark schedules jobs from several threads of one session side by side. The first
+    failure is raised after every started action has finished.
+    """
+    if not actions:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: future.result() for name, future in futures.items()}
