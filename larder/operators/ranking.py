@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,3 +50,30 @@ def top_groups_per_column(df: DataFrame, columns: Sequence[str], value: str, k:
               .agg(F.count_distinct(F.col(value)).alias(name)))
     ranked = rank_groups(counts, key_name, k, False, name, partition_by=[group_name])
     return ranked.select(group_name, "rank", key_name, name)
+
+
+def top_groups_together(df: DataFrame, rankings: Mapping[str, tuple[str, str]], k: int = 10,
+                        ascending: Mapping[str, str] | None = None) -> DataFrame:
+    """Several ``top_groups`` rankings from one pass over ``df``: ``ranking, rank, key, n``.
+
+    ``rankings`` maps a ranking name to its ``(key column, counted column)``; all key columns
+    share one type, as do all counted columns. Every row of ``df`` is unpivoted into one
+    (ranking, key, value) triple per ranking and counted in a single aggregation, so ``df``
+    is read once however many rankings there are. ``ascending`` adds bottom-k rankings over
+    the counts of an existing one: it maps the new name to the ranking it reverses.
+    """
+    triples = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("ranking"), F.col(key).alias("key"),
+                 F.col(value).alias("value"))
+        for name, (key, value) in rankings.items()]))
+    counts = (df.select(triples).where(F.col("key").isNotNull())
+              .groupBy("ranking", "key").agg(F.count_distinct("value").alias("n")))
+    parts = [rank_groups(counts, "key", k, False, "n", partition_by=["ranking"])]
+    for name, source in (ascending or {}).items():
+        reversed_counts = (counts.where(F.col("ranking") == source)
+                           .withColumn("ranking", F.lit(name)))
+        parts.append(rank_groups(reversed_counts, "key", k, True, "n", partition_by=["ranking"]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("ranking", "rank", "key", "n")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from larder import functions as fx
 from larder.operators import joins
-from larder.operators.ranking import count_distinct_by, top_groups, top_groups_per_column
+from larder.operators.ranking import (count_distinct_by, top_groups, top_groups_per_column,
+                                      top_groups_together)
 from larder.plans.etl import EtlRelations, publish
 from larder.schemas import COURSES
 from larder.session import new_work_dir
@@ -127,24 +128,36 @@ def state_spend_per_customer_of(view: DataFrame) -> DataFrame:
                     .alias("spend_per_ordering_customer")))
 
 
+# The string-keyed rankings of the report, each a (key column, counted column) pair; they
+# are counted together in one pass over the view.
+TEXT_RANKINGS = {
+    "top_states_by_orders": ("state", "order_id"),
+    "top_states_by_customers": ("state", "customer_id"),
+    **{f"top_{course}": (course, "order_id") for course in COURSES},
+}
+# Bottom rankings reuse the counts of a top ranking.
+REVERSED_RANKINGS = {"bottom_states_by_orders": "top_states_by_orders"}
+
+
 def report_rows(view: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The whole report as one result: ``report, rank, label, value``."""
-    parts = [average_spend_of(view).select(F.lit("average_spend").alias("report"),
-                                           F.lit(1).cast("long").alias("rank"),
-                                           F.lit(None).cast("string").alias("label"),
-                                           F.col("avg_spent").alias("value"))]
-    for name, ranked in rankings(view, k).items():
-        if name == "top_customer_contacts":
-            label, value = F.col("customer_id").cast("string"), F.col("unique_orders_count")
-        else:
-            key = ranked.columns[0]
-            label, value = F.col(key).cast("string"), F.col("n")
-        parts.append(ranked.select(F.lit(name).alias("report"), "rank",
-                                   label.alias("label"), value.cast("double").alias("value")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """The whole report as one result: ``report, rank, label, value``.
+
+    The mean spend reads one column; the seven state and dish rankings come from one
+    aggregation over the view; the customer ranking keeps its numeric key order and is
+    joined to the contact fields of its k customers only.
+    """
+    average = average_spend_of(view).select(F.lit("average_spend").alias("report"),
+                                            F.lit(1).cast("long").alias("rank"),
+                                            F.lit(None).cast("string").alias("label"),
+                                            F.col("avg_spent").alias("value"))
+    text = top_groups_together(view, TEXT_RANKINGS, k, REVERSED_RANKINGS).select(
+        F.col("ranking").alias("report"), "rank", F.col("key").alias("label"),
+        F.col("n").cast("double").alias("value"))
+    contacts = top_customer_contacts_of(view, k).select(
+        F.lit("top_customer_contacts").alias("report"), "rank",
+        F.col("customer_id").cast("string").alias("label"),
+        F.col("unique_orders_count").cast("double").alias("value"))
+    return average.unionByName(text).unionByName(contacts)
 
 
 # Jobs over the raw inputs: the ETL's tables are built lazily, then the view.

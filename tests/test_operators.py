@@ -108,6 +108,26 @@ def test_bottom_groups_count_zero(spark):
     assert got == [("b", 0, 1), ("c", 1, 2), ("a", 2, 3)]
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d", None]),
+                          st.sampled_from(["x", "y", None]),
+                          st.one_of(st.none(), st.integers(0, 6)),
+                          st.integers(0, 4)), max_size=40),
+       st.integers(1, 4))
+def test_rankings_together_equal_rankings_apart(spark, data, k):
+    df = spark.createDataFrame(data, "state string, dish string, order_id long, customer_id long")
+    specs = {"by_orders": ("state", "order_id"), "by_customers": ("state", "customer_id"),
+             "dishes": ("dish", "order_id")}
+    together = ranking.top_groups_together(df, specs, k, {"bottom": "by_orders"})
+    got = sorted(rows(together), key=lambda r: (r[0], r[1]))
+    expected = []
+    for name, (key, value) in specs.items():
+        expected += [(name, r, g, n) for g, n, r in rows(ranking.top_groups(df, key, value, k))]
+    expected += [("bottom", r, g, n) for g, n, r in
+                 rows(ranking.top_groups(df, "state", "order_id", k, ascending=True))]
+    assert got == sorted(expected, key=lambda r: (r[0], r[1]))
+
+
 def test_extremes_with_nulls_last(spark):
     data = [(i, i, i, Decimal(i)) for i in range(1, 11)] + [(11, 11, None, Decimal(1))]
     df = spark.createDataFrame(data, "order_id long, customer_id long, items long, "
