@@ -106,6 +106,25 @@ def report_view(orders: DataFrame, info: DataFrame, stats: DataFrame, cards: Dat
     return orders.join(dims, key, "left").select(*REPORT_VIEW_COLUMNS)
 
 
+def counting_view(orders: DataFrame, info: DataFrame, stats: DataFrame, cards: DataFrame,
+                  columns, key: str = "customer_id") -> DataFrame:
+    """Columns ``columns`` of the report view, for jobs that only count distinct values.
+
+    Orders are left-joined only to the customer-level tables that supply one of ``columns``.
+    A left join from orders never drops an order row, and each customer-level table only
+    repeats a row once per matching row of its own, so the distinct combinations of
+    ``columns`` equal those of ``report_view``; only how often a row repeats differs. Jobs
+    that weigh rows (a mean per view row, rows kept with their repeats) use ``report_view``.
+    """
+    wanted = list(columns)
+    out = orders
+    for table in (info, stats, cards):
+        supplied = [c for c in table.columns if c != key and c in wanted]
+        if supplied:
+            out = out.join(table.select(key, *supplied), key, "left")
+    return out.select(*wanted)
+
+
 def orders_with_info(orders: DataFrame, info: DataFrame, key: str = "customer_id") -> DataFrame:
     return orders.join(info, key, "left").select(*ORDER_COLUMNS, *INFO_COLUMNS[1:])
 
@@ -123,6 +142,7 @@ def orders_with_cards(orders: DataFrame, cards: DataFrame, key: str = "customer_
 __all__ = [
     "attach_stats", "consolidate", "wide_relation", "table_orders", "table_credit_cards",
     "table_customer_info", "table_customer_stats", "split_columns", "customer_dimension",
+    "counting_view",
     "report_view", "orders_with_info", "orders_with_info_stats", "orders_with_cards",
     "CUSTOMER_COLUMNS",
 ]

@@ -10,7 +10,7 @@ from larder.operators.approx import approx_distinct_by, frequent_values
 from larder.operators.linkage import cluster
 from larder.operators.stats import reconcile_stats, recompute_stats
 from larder.plans.etl import EtlRelations
-from larder.plans.report import view_of
+from larder.plans.report import counting_view_of
 from larder.schemas import COURSES, ORDER_COLUMNS
 from larder.sources import raw
 
@@ -54,12 +54,14 @@ def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = view_of(EtlRelations.shared_dimensions(spark, data_dir).tables)
+    view = counting_view_of(EtlRelations.shared_dimensions(spark, data_dir).tables,
+                            ["state", "order_id"])
     return approx_distinct_by(view, "state", "order_id")
 
 
 def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = view_of(EtlRelations.shared_dimensions(spark, data_dir).tables)
+    view = counting_view_of(EtlRelations.shared_dimensions(spark, data_dir).tables,
+                            ["state", "customer_id"])
     return approx_distinct_by(view, "state", "customer_id")
 
 

@@ -170,6 +170,20 @@ def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_of(_tables(spark, data_dir))
 
 
+def counting_view_of(tables: dict[str, DataFrame], columns) -> DataFrame:
+    return joins.counting_view(tables["orders"], tables["customer_info"],
+                               tables["customer_stats"], tables["credit_cards"], columns)
+
+
+def _counting_view(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The view's ``columns`` for a job that only counts distinct values."""
+    return counting_view_of(_tables(spark, data_dir), columns)
+
+
+STATE_COLUMNS = ["state", "order_id", "customer_id", "total"]
+CONTACT_VIEW_COLUMNS = ["customer_id", "order_id", "name", "email", "phone_number"]
+
+
 def report_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view(spark, data_dir)
 
@@ -203,39 +217,47 @@ def average_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_distinct_by(_view(spark, data_dir), "state", "order_id")
+    return count_distinct_by(_counting_view(spark, data_dir, "state", "order_id"), "state",
+                             "order_id")
 
 
 def top_states_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_view(spark, data_dir), "state", "order_id", TOP_K)
+    return top_groups(_counting_view(spark, data_dir, "state", "order_id"), "state", "order_id",
+                      TOP_K)
 
 
 def bottom_states_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_view(spark, data_dir), "state", "order_id", TOP_K, ascending=True)
+    return top_groups(_counting_view(spark, data_dir, "state", "order_id"), "state", "order_id",
+                      TOP_K, ascending=True)
 
 
 def top_states_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_view(spark, data_dir), "state", "customer_id", TOP_K)
+    return top_groups(_counting_view(spark, data_dir, "state", "customer_id"), "state",
+                      "customer_id", TOP_K)
 
 
 def top_aperitifs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_view(spark, data_dir), "aperitifs", "order_id", TOP_K)
+    return top_groups(_counting_view(spark, data_dir, "aperitifs", "order_id"), "aperitifs",
+                      "order_id", TOP_K)
 
 
 def top_appetizers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_view(spark, data_dir), "appetizers", "order_id", TOP_K)
+    return top_groups(_counting_view(spark, data_dir, "appetizers", "order_id"), "appetizers",
+                      "order_id", TOP_K)
 
 
 def top_entrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_view(spark, data_dir), "entrees", "order_id", TOP_K)
+    return top_groups(_counting_view(spark, data_dir, "entrees", "order_id"), "entrees",
+                      "order_id", TOP_K)
 
 
 def top_desserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_view(spark, data_dir), "desserts", "order_id", TOP_K)
+    return top_groups(_counting_view(spark, data_dir, "desserts", "order_id"), "desserts",
+                      "order_id", TOP_K)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_customer_ids(_view(spark, data_dir), TOP_K)
+    return top_customer_ids(_counting_view(spark, data_dir, "customer_id", "order_id"), TOP_K)
 
 
 def semi_join_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,23 +269,25 @@ def join_top_customer_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_contact_per_customer(top_customer_details(_view(spark, data_dir), TOP_K))
+    return one_contact_per_customer(
+        top_customer_details(_counting_view(spark, data_dir, *CONTACT_VIEW_COLUMNS), TOP_K))
 
 
 def top_customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_customer_contacts_of(_view(spark, data_dir), TOP_K)
+    return top_customer_contacts_of(_counting_view(spark, data_dir, *CONTACT_VIEW_COLUMNS), TOP_K)
 
 
 def top_dishes_all_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups_per_column(_view(spark, data_dir), COURSES, "order_id", TOP_K)
+    return top_groups_per_column(_counting_view(spark, data_dir, "order_id", *COURSES), COURSES,
+                                 "order_id", TOP_K)
 
 
 def state_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_summary_of(_view(spark, data_dir))
+    return state_summary_of(_counting_view(spark, data_dir, *STATE_COLUMNS))
 
 
 def state_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_spend_per_customer_of(_view(spark, data_dir))
+    return state_spend_per_customer_of(_counting_view(spark, data_dir, *STATE_COLUMNS))
 
 
 def report_end_to_end(spark: SparkSession, data_dir: str,
