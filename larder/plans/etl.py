@@ -102,6 +102,19 @@ class EtlRelations:
             "customer_stats": joins.table_customer_stats(self.customers_stats),
         }
 
+    @cached_property
+    def counting_tables(self) -> dict[str, DataFrame]:
+        """The published tables as jobs that only count distinct values may read them.
+
+        Orders are consolidated without first removing repeated order rows: a repeat can
+        only repeat rows, never add or remove a distinct combination, and the counting
+        aggregation drops repeats inside each task. This saves the order-sized shuffle of
+        the deduplication.
+        """
+        orders = self.orders_raw.select(*ORDER_COLUMNS)
+        wide = joins.wide_relation(self.customers, self.stats, orders, self.order_keys)
+        return {**self.tables, "orders": joins.table_orders(wide)}
+
     def materialized(self, work_dir: str,
                      names: tuple[str, ...] = ("customers", "stats", "orders")) -> "EtlRelations":
         """A copy whose relations ``names`` (by default customers, statistics and orders) are

@@ -54,13 +54,13 @@ def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = counting_view_of(EtlRelations.shared_dimensions(spark, data_dir).tables,
+    view = counting_view_of(EtlRelations.shared_dimensions(spark, data_dir).counting_tables,
                             ["state", "order_id"])
     return approx_distinct_by(view, "state", "order_id")
 
 
 def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = counting_view_of(EtlRelations.shared_dimensions(spark, data_dir).tables,
+    view = counting_view_of(EtlRelations.shared_dimensions(spark, data_dir).counting_tables,
                             ["state", "customer_id"])
     return approx_distinct_by(view, "state", "customer_id")
 

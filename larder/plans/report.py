@@ -177,7 +177,8 @@ def counting_view_of(tables: dict[str, DataFrame], columns) -> DataFrame:
 
 def _counting_view(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The view's ``columns`` for a job that only counts distinct values."""
-    return counting_view_of(_tables(spark, data_dir), columns)
+    relations = EtlRelations.shared_dimensions(spark, data_dir)
+    return counting_view_of(relations.counting_tables, columns)
 
 
 STATE_COLUMNS = ["state", "order_id", "customer_id", "total"]
