@@ -6,7 +6,7 @@ result; Spark drops joins whose columns a ranking does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import functions as fx
@@ -91,15 +91,45 @@ def top_customer_contacts_of(view: DataFrame, k: int = TOP_K) -> DataFrame:
                     "unique_orders_count"))
 
 
+# Kinds of value a view row offers to the per-state summaries.
+ORDER_OFFER, CUSTOMER_OFFER, BILL_OFFER, ORDERING_CUSTOMER_OFFER = 0, 1, 2, 3
+
+
+def _state_offers(view: DataFrame) -> DataFrame:
+    """Distinct ``state, kind, id, amount`` offers of the view rows with a state.
+
+    Each row offers its order, its customer, its (order, bill) pair and, when it has an
+    order, its customer as an ordering one. Deduplicating the offers once replaces one
+    distinct aggregation per measure, so the view is read once for every measure; repeats
+    collapse inside each task before the shuffle.
+    """
+    amount_type = view.schema["total"].dataType
+    no_amount = F.lit(None).cast(amount_type)
+    has_order = F.col("order_id").isNotNull()
+    has_bill = has_order & F.col("total").isNotNull()
+    def offer(kind: int, value: Column, amount: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("id"), amount.alias("amount"))
+
+    offers = F.inline(F.array(
+        offer(ORDER_OFFER, F.col("order_id"), no_amount),
+        offer(CUSTOMER_OFFER, F.col("customer_id"), no_amount),
+        offer(BILL_OFFER, F.when(has_bill, F.col("order_id")), F.when(has_bill, F.col("total"))),
+        offer(ORDERING_CUSTOMER_OFFER, F.when(has_order, F.col("customer_id")), no_amount)))
+    return (view.where(F.col("state").isNotNull()).select("state", offers)
+            .where(F.col("id").isNotNull()).distinct())
+
+
+def _count_offers(kind: int) -> Column:
+    return F.count(F.when(F.col("kind") == kind, F.col("id")))
+
+
 def state_summary_of(view: DataFrame) -> DataFrame:
-    """Per state: distinct orders, distinct customers, and spend over distinct (order, bill)."""
-    rows = view.where(F.col("state").isNotNull())
-    counts = rows.groupBy("state").agg(F.count_distinct("order_id").alias("orders"),
-                                       F.count_distinct("customer_id").alias("customers"))
-    bills = (rows.where(F.col("order_id").isNotNull() & F.col("total").isNotNull())
-             .select("state", "order_id", "total").distinct()
-             .groupBy("state").agg(F.sum("total").alias("spend")))
-    return counts.join(bills, "state", "left").select("state", "orders", "customers", "spend")
+    """Per state: distinct orders, distinct customers, and spend over distinct (order, bill);
+    spend is NULL for a state without a bill."""
+    return (_state_offers(view).groupBy("state")
+            .agg(_count_offers(ORDER_OFFER).alias("orders"),
+                 _count_offers(CUSTOMER_OFFER).alias("customers"),
+                 F.sum(F.when(F.col("kind") == BILL_OFFER, F.col("amount"))).alias("spend")))
 
 
 def state_spend_per_customer_of(view: DataFrame) -> DataFrame:
@@ -108,24 +138,20 @@ def state_spend_per_customer_of(view: DataFrame) -> DataFrame:
 
     ``spend_per_customer`` divides by every customer of the state, so customers without
     orders count as spending nothing; ``spend_per_ordering_customer`` divides by those with
-    orders only and is NULL for a state without any. Both are aggregations combined
+    orders only and is NULL for a state without any. One pass over the view, combined
     map-side, so a state holding a third of the rows still reaches its reducer pre-counted.
     """
-    rows = view.where(F.col("state").isNotNull())
-    counts = rows.groupBy("state").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct(F.when(F.col("order_id").isNotNull(), F.col("customer_id")))
-        .alias("ordering_customers"))
-    bills = (rows.where(F.col("order_id").isNotNull() & F.col("total").isNotNull())
-             .select("state", "order_id", "total").distinct()
-             .groupBy("state").agg(F.sum("total").alias("spend")))
+    sums = (_state_offers(view).groupBy("state")
+            .agg(_count_offers(CUSTOMER_OFFER).alias("customers"),
+                 _count_offers(ORDERING_CUSTOMER_OFFER).alias("ordering_customers"),
+                 F.sum(F.when(F.col("kind") == BILL_OFFER, F.col("amount"))).alias("spend")))
     spend = F.coalesce(F.col("spend"), F.lit(0)).cast("double")
-    return (counts.join(bills, "state", "left")
-            .select("state", "customers", "ordering_customers", "spend",
-                    F.when(F.col("customers") > 0, spend / F.col("customers"))
-                    .alias("spend_per_customer"),
-                    F.when(F.col("ordering_customers") > 0, spend / F.col("ordering_customers"))
-                    .alias("spend_per_ordering_customer")))
+    return sums.select("state", "customers", "ordering_customers", "spend",
+                       F.when(F.col("customers") > 0, spend / F.col("customers"))
+                       .alias("spend_per_customer"),
+                       F.when(F.col("ordering_customers") > 0,
+                              spend / F.col("ordering_customers"))
+                       .alias("spend_per_ordering_customer"))
 
 
 # The string-keyed rankings of the report, each a (key column, counted column) pair; they
