@@ -115,8 +115,9 @@ def _state_offers(view: DataFrame) -> DataFrame:
         offer(CUSTOMER_OFFER, F.col("customer_id"), no_amount),
         offer(BILL_OFFER, F.when(has_bill, F.col("order_id")), F.when(has_bill, F.col("total"))),
         offer(ORDERING_CUSTOMER_OFFER, F.when(has_order, F.col("customer_id")), no_amount)))
-    return (view.where(F.col("state").isNotNull()).select("state", offers)
-            .where(F.col("id").isNotNull()).distinct())
+    # Offers without a value stay (one per state and kind after the distinct), so a state
+    # whose rows have no order and no customer still appears, with zero counts.
+    return view.where(F.col("state").isNotNull()).select("state", offers).distinct()
 
 
 def _count_offers(kind: int) -> Column:

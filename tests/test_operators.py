@@ -13,7 +13,7 @@ from larder.operators.dedup import distinct_rows, first_occurrences
 from larder.operators.dense_ids import assign_dense_ids
 from larder.operators.stats import reconcile_stats, recompute_stats
 from larder.plans.customers import clean
-from larder.plans.report import average_spend_of
+from larder.plans.report import average_spend_of, state_spend_per_customer_of, state_summary_of
 from larder.schemas import DEMOGRAPHIC_FIELDS
 from tests.conftest import rows
 
@@ -116,6 +116,37 @@ def test_counting_view_keeps_the_distinct_rows_of_the_view(spark, orders, info,
             sorted(set(rows(full.select(*columns))), key=str)
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["NY", "CA", None]),
+                          st.one_of(st.none(), st.integers(0, 6)),
+                          st.one_of(st.none(), st.integers(0, 3)),
+                          st.one_of(st.none(), st.sampled_from([Decimal("1.50"),
+                                                                 Decimal("2.25")]))),
+                max_size=30))
+def test_state_summaries_match_brute_force(spark, data):
+    view = spark.createDataFrame(
+        data, "state string, order_id long, customer_id long, total decimal(18,2)")
+    expected = {}
+    for state in {r[0] for r in data if r[0] is not None}:
+        mine = [r for r in data if r[0] == state]
+        bills = {(o, t) for _, o, _, t in mine if o is not None and t is not None}
+        customers = {c for _, _, c, _ in mine if c is not None}
+        ordering = {c for _, o, c, _ in mine if c is not None and o is not None}
+        spend = sum(t for _, t in bills) if bills else None
+        expected[state] = (len({o for _, o, _, _ in mine if o is not None}), len(customers),
+                           len(ordering), spend)
+    summary = {r[0]: tuple(r[1:]) for r in rows(state_summary_of(view))}
+    assert summary == {k: (v[0], v[1], v[3]) for k, v in expected.items()}
+    per_customer = {r[0]: tuple(r[1:]) for r in rows(state_spend_per_customer_of(view))}
+    for state, (_, customers, ordering, spend) in expected.items():
+        got = per_customer[state]
+        assert got[:3] == (customers, ordering, spend)
+        total = float(spend or 0)
+        assert got[3] == (total / customers if customers else None)
+        assert got[4] == (total / ordering if ordering else None)
+    assert set(per_customer) == set(expected)
+
+
 def test_top_groups_ties_and_nulls(spark):
     data = [(f"s{i:02d}", i) for i in range(12)] + [(None, 100), (None, 101)]
     df = spark.createDataFrame(data, "state string, order_id long")
