@@ -87,11 +87,17 @@ def run_concurrently(actions: Mapping[str, Callable[[], T]],
                      max_workers: int = CONCURRENT_JOBS) -> dict[str, T]:
     """Run independent Spark actions from a few driver threads; results keyed like ``actions``.
 
-    Spark schedules jobs from several threads of one session side by side. The first
-    failure is raised after every started action has finished.
+    Spark schedules jobs from several threads of one session side by side. After a failure
+    the actions not yet started are cancelled, and the failure is raised once the running
+    ones have finished.
     """
     if not actions:
         return {}
     with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
         futures = {name: pool.submit(action) for name, action in actions.items()}
-        return {name: future.result() for name, future in futures.items()}
+        try:
+            return {name: future.result() for name, future in futures.items()}
+        except BaseException:
+            for future in futures.values():
+                future.cancel()
+            raise

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from larder.session import new_work_dir, run_concurrently
@@ -19,6 +21,24 @@ def test_concurrent_jobs_raise_the_first_failure(spark):
         run_concurrently({"ok": lambda: spark.range(10).count(), "broken": broken})
 
 
+def test_actions_queued_behind_a_failure_do_not_start(spark):
+    started = []
+
+    def broken():
+        raise ValueError("made-up failure for the test")
+
+    def later(n):
+        started.append(n)
+        time.sleep(0.2)
+        return n
+
+    actions = {"broken": broken, **{f"later{n}": (lambda n=n: later(n)) for n in range(50)}}
+    with pytest.raises(ValueError):
+        run_concurrently(actions, max_workers=1)
+    # The single worker may pick up the next action before the cancellation; no more.
+    assert len(started) <= 2
+
+
 def test_concurrent_writes_land_in_their_own_folders(spark):
     root = new_work_dir(spark, "concurrent-writes")
     paths = {n: f"{root}/part{n}" for n in range(4)}
