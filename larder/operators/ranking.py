@@ -38,18 +38,11 @@ def top_groups(df: DataFrame, key: str, value: str, k: int = 10, ascending: bool
 def top_groups_per_column(df: DataFrame, columns: Sequence[str], value: str, k: int = 10,
                           group_name: str = "course", key_name: str = "dish",
                           name: str = "n") -> DataFrame:
-    """``top_groups`` for several key columns in one pass over ``df``.
-
-    The key columns are unpivoted into (``group_name``, ``key_name``) pairs, counted in one
-    aggregation and ranked per group.
-    """
-    pairs = (df.select(value, *columns)
-             .unpivot(value, list(columns), group_name, key_name)
-             .where(F.col(key_name).isNotNull()))
-    counts = (pairs.groupBy(group_name, key_name)
-              .agg(F.count_distinct(F.col(value)).alias(name)))
-    ranked = rank_groups(counts, key_name, k, False, name, partition_by=[group_name])
-    return ranked.select(group_name, "rank", key_name, name)
+    """``top_groups`` for several key columns of one type in one pass over ``df``:
+    ``group_name, rank, key_name, name``, the group being the key column's name."""
+    ranked = top_groups_together(df, {c: (c, value) for c in columns}, k)
+    return ranked.select(F.col("ranking").alias(group_name), "rank",
+                         F.col("key").alias(key_name), F.col("n").alias(name))
 
 
 def top_groups_together(df: DataFrame, rankings: Mapping[str, tuple[str, str]], k: int = 10,
