@@ -3,9 +3,9 @@
 Customers sharing a link key are connected to the smallest customer of that key (a star),
 never to every other member, so a key shared by millions of rows adds one edge per row,
 not one per pair. Clusters are the connected components of these edges, found by
-iterative minimum-label propagation with pointer jumping; every round's labels are
-checkpointed to the shared checkpoint folder, which keeps lineage short and makes a lost
-executor recompute one round at most.
+rewriting edges towards the smallest customer; every round's edges are checkpointed to the
+shared checkpoint folder, which keeps lineage short and makes a lost executor recompute one
+round at most.
 """
 
 from __future__ import annotations
@@ -29,39 +29,52 @@ def star_edges(df: DataFrame, node: str, link_key: Column) -> DataFrame:
             .select("src", "dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         max_rounds: int = 100) -> DataFrame:
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """``pairs`` of ``node, neighbour`` with the node's smallest neighbour added as ``low``.
+
+    An aggregation and a join rather than a window: the aggregation combines inside each
+    task, and skew handling may split the join, so a hub node does not fill one task."""
+    lows = pairs.groupBy("node").agg(F.min("neighbour").alias("low"))
+    return pairs.join(lows, "node")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """``node, component``: the smallest node id reachable from each node.
 
     ``nodes`` has one row per node in column ``node``; ``edges`` has ``src, dst`` and is
-    treated as undirected.
+    treated as undirected. Edges with a NULL end are ignored.
+
+    Alternates two rewrites until the edges stop changing. The first hangs each node's larger
+    neighbours on the smallest node it knows, the second does the same with its smaller ones.
+    Both keep components whole, and long chains fold up on themselves, so the rounds grow with
+    the logarithm of a chain's length rather than with the length. In the end every node has
+    one edge, to the smallest node of its component.
     """
-    spark = nodes.sparkSession
-    ensure_rdd_checkpoint_dir(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct()).checkpoint()
-    labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Each node takes the smallest label among itself and its neighbours ...
-        offered = (both.join(labels.withColumnRenamed("v", "src"), "src")
-                   .groupBy("dst").agg(F.min("label").alias("offer"))
-                   .withColumnRenamed("dst", "v"))
-        stepped = (labels.join(offered, "v", "left")
-                   .select("v", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        # ... then jumps to its label's label, which halves the remaining distances.
-        jumped = (stepped.join(stepped.select(F.col("v").alias("label"),
-                                              F.col("label").alias("next")), "label", "left")
-                  .select("v", F.coalesce("next", "label").alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    ensure_rdd_checkpoint_dir(nodes.sparkSession)
+    down = (edges.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("neighbour"))
+            .distinct().checkpoint())
+    before = None
+    while True:
+        state = down.agg(F.count("*").alias("n"),
+                         F.expr("bit_xor(xxhash64(node, neighbour))").alias("digest")).first()
+        if state == before or state["n"] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
+        before = state
+        both = down.unionByName(down.select(F.col("neighbour").alias("node"),
+                                            F.col("node").alias("neighbour")))
+        larger = (_with_smallest(both).where(F.col("neighbour") > F.col("node"))
+                  .select(F.col("neighbour").alias("node"),
+                          F.least("low", "node").alias("neighbour")).distinct())
+        smaller = _with_smallest(larger)
+        down = (smaller.select("node", F.col("low").alias("neighbour"))
+                .unionByName(smaller.where(F.col("neighbour") != F.col("low"))
+                             .select(F.col("neighbour").alias("node"),
+                                     F.col("low").alias("neighbour")))
+                .distinct().checkpoint())
+    roots = down.select(F.col("node").alias(node), F.col("neighbour").alias("_root"))
+    return (nodes.select(node).join(roots, node, "left")
+            .select(node, F.coalesce("_root", node).alias("component")))
 
 
 def cluster(df: DataFrame, node: str, link_keys: Sequence[Column],

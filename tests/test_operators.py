@@ -289,3 +289,10 @@ def test_cluster_links_by_shared_keys(spark):
     keys = [F.when(email != "", email), F.col("card")]
     got = dict(rows(linkage.cluster(df, "customer_id", keys)))
     assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4}
+
+
+def test_long_chain_forms_one_component(spark):
+    order = [(i * 7919) % 1009 for i in range(1009)]
+    nodes = spark.createDataFrame([(n,) for n in order], "node bigint")
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
+    assert {r["component"] for r in linkage.connected_components(nodes, edges).collect()} == {0}
