@@ -154,8 +154,8 @@ def _links(docs: DataFrame, candidates: DataFrame, shingle: int, percent: int) -
     keys = ("component", "low", "high")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in shingles.groups(batches, keys):
-            links = confirm(members, shingle, percent)
+        for _, members in shingles.streams(batches, keys):
+            links = confirm(list(members), shingle, percent)
             yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64())
                                               for k in (0, 1)], ["src", "dst"])
 

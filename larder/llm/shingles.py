@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +43,8 @@ def shingle_set(words: Sequence[bytes], length: int) -> np.ndarray:
     return np.unique(sequence_hashes(words, min(length, len(words))))
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[dict]]:
+def streams(batches: Iterator[pa.RecordBatch],
+            keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator[dict]]]:
     """Consecutive rows with equal ``keys``, across batches; the input is sorted by them."""
-    held: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and any(row[k] != held[0][k] for k in keys):
-                yield held
-                held = []
-            held.append(row)
-    if held:
-        yield held
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return groupby(rows, key=lambda row: tuple(row[k] for k in keys))
