@@ -27,7 +27,7 @@ TOKEN_LIMIT = 512
 
 # Unicode white space, which \s does not cover in Java, and the byte-level pre-token pattern.
 BLANK = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^B\p{L}\p{N}]+|[B]+(?![^B])|[B]+"
+PRE_TOKEN = (r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^B\p{L}\p{N}]+|[B]+(?![^B])|[B]+"
              .replace("B", BLANK))
 
 
