@@ -17,12 +17,13 @@ CARD_PROVIDER_RELABEL = {"VISA 13 digit": "VISA 16 digit"}
 CARD_NUMBER_LENGTHS = (15, 16)
 
 # Something, '@', something, a dot, then at least two characters; '.' excludes only '\n'.
-EMAIL_PATTERN = r"(?d)^.+@.+\..{2,}$"
+EMAIL_PATTERN = r"(?d)^.+@.+\..{2,}\z"
 
 # An extension starts at the first lower-case 'x' followed by at least one more character
 # on its line, and runs to the end of that line.
 EXTENSION_PATTERN = r"(?d)x(.+)"
-EXTENSION_CUT = r"(?d)x.+"
+# Anchored at the start, so that only the first extension of several lines goes.
+EXTENSION_CUT = r"(?d)\A([\s\S]*?)x.+"
 NON_DIGIT = r"\P{Nd}"
 
 
@@ -61,7 +62,7 @@ def phone_extension(c) -> Column:
 
 def phone_digits(c) -> Column:
     """The phone without its extension, reduced to Unicode decimal digits; NULL stays NULL."""
-    without_ext = F.regexp_replace(_col(c), EXTENSION_CUT, "")
+    without_ext = F.regexp_replace(_col(c), EXTENSION_CUT, "$1")
     return F.regexp_replace(without_ext, NON_DIGIT, "")
 
 

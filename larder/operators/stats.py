@@ -12,15 +12,15 @@ def recompute_stats(orders: DataFrame, customers: DataFrame,
                     key: str = "customer_id") -> DataFrame:
     """Per customer with orders: distinct orders, summed items and summed bills.
 
-    NULL items or bills are skipped (a customer whose values are all NULL gets 0). Orders of
-    unknown customers are dropped by a semi join, which lets a skewed order side be split;
-    the sums are combined map-side before the shuffle.
+    NULL items or bills are skipped (a customer whose values are all NULL gets 0). Orders are
+    totalled first, combined inside each task, so a customer with a tenth of all orders is a few
+    rows in the shuffle; only then are unknown customers dropped.
     """
-    known = orders.join(customers.select(key), key, "left_semi")
-    return known.groupBy(key).agg(
+    totals = orders.groupBy(key).agg(
         F.count_distinct("order_id").cast("long").alias("total_orders"),
         F.coalesce(F.sum("items"), F.lit(0)).cast("long").alias("total_items"),
         F.coalesce(F.sum("total"), F.lit(0)).cast(SPEND).alias("total_spent"))
+    return totals.join(customers.select(key), key, "left_semi")
 
 
 def reconcile_stats(supplied: DataFrame, computed: DataFrame, customers: DataFrame,

@@ -115,7 +115,8 @@ def export_review_files(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Write the four review folders; returns ``review, customer_id`` read back from them."""
     out = out_dir or new_work_dir(spark, "review")
-    customers = EtlRelations.from_dir(spark, data_dir).materialized(f"{out}/_work").customers
+    customers = EtlRelations.from_dir(spark, data_dir).materialized(
+        f"{out}/_work", names=("customers",)).customers
     return read_review_keys(spark, write_review_files(customers, out))
 
 

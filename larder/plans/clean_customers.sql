@@ -13,7 +13,7 @@ keyed AS (
 phones AS (
   SELECT *,
     coalesce(regexp_extract(phone_number, 'x(.+)', 1), '') AS ext,
-    regexp_replace(regexp_replace(phone_number, 'x.+', '', 'g'), '[^\p{Nd}]', '', 'g') AS digits
+    regexp_replace(regexp_replace(phone_number, 'x.+', ''), '[^\p{Nd}]', '', 'g') AS digits
   FROM keyed)
 SELECT customer_key AS customer_id, address, city, credit_card_expires,
   CASE WHEN length(credit_card_number) IN (15, 16) THEN credit_card_number END

@@ -219,8 +219,8 @@ def table_replace_sink(spark: SparkSession, data_dir: str,
     """Write customer info twice under one name; the table read back holds one copy."""
     root = out_root or new_work_dir(spark, "replace")
     store = TableStore(spark, f"{root}/tables")
-    info = EtlRelations.from_dir(spark, data_dir).materialized(f"{root}/_work") \
-        .tables["customer_info"]
+    info = EtlRelations.from_dir(spark, data_dir).materialized(
+        f"{root}/_work", names=("customers",)).tables["customer_info"]
     store.write(info, "customer_info")
     store.write(info, "customer_info")
     return store.read("customer_info")

@@ -2,7 +2,7 @@
 WITH phones AS (
   SELECT src_file, src_pos, phone_number,
     coalesce(regexp_extract(phone_number, 'x(.+)', 1), '') AS ext,
-    regexp_replace(regexp_replace(phone_number, 'x.+', '', 'g'), '[^\p{Nd}]', '', 'g') AS digits
+    regexp_replace(regexp_replace(phone_number, 'x.+', ''), '[^\p{Nd}]', '', 'g') AS digits
   FROM guest_profiles)
 SELECT src_file, src_pos,
   CASE WHEN phone_number IS NOT NULL THEN

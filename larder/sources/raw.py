@@ -16,6 +16,12 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path as a pattern that only it matches. A stream reads a plain path as a folder
+    and so misses a table stored as a single file; a pattern covers files and folders."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw input table; Parquet keeps column pruning and filter pushdown."""
     return spark.read.parquet(input_path(data_dir, name))

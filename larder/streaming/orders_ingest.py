@@ -24,26 +24,13 @@ LANDED_ORDERS_SCHEMA = T.StructType(ORDERS_SCHEMA.fields + [
 ])
 
 
-def order_table_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def order_table_stream(spark: SparkSession, path: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed order rows from Parquet files arriving in ``folder`` (those matching
-    ``file_glob`` if given)."""
+    """Landed order rows from Parquet files arriving in the folders that ``path`` names."""
     reader = spark.readStream.schema(LANDED_ORDERS_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def order_csv_stream(spark: SparkSession, landing_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed order rows from headed CSV files arriving in ``landing_dir``."""
-    reader = (spark.readStream.schema(ORDERS_SCHEMA).option("header", "true")
-              .option("quote", '"').option("escape", '"').option("mode", "FAILFAST"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(landing_dir)
+    return reader.parquet(path)
 
 
 def start_orders_ingest(orders: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -63,7 +50,7 @@ def read_order_store(spark: SparkSession, table_dir: str) -> DataFrame:
 def incremental_orders_ingest(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_work_dir(spark, "orders-stream")
-    query = start_orders_ingest(order_table_stream(spark, data_dir, f"{raw.ORDERS}.parquet"),
+    query = start_orders_ingest(order_table_stream(spark, raw.stream_path(data_dir, raw.ORDERS)),
                                 f"{out}/orders", f"{out}/checkpoint")
     query.awaitTermination()
     return read_order_store(spark, f"{out}/orders")

@@ -29,16 +29,13 @@ def yaml_file_stream(spark: SparkSession, landing_dir: str,
                                            F.col("value").alias("body"))
 
 
-def doc_table_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def doc_table_stream(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """``(doc_path, body)`` rows of Parquet files landing in ``folder`` (those matching
-    ``file_glob`` if given)."""
+    """``(doc_path, body)`` rows of Parquet files landing in the folders that ``path`` names."""
     reader = spark.readStream.schema(DOCS_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def start_profile_ingest(docs: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -76,7 +73,7 @@ def streaming_profile_ingest(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Stream the landed document table through the ingest; return the records written."""
     out = out_dir or new_work_dir(spark, "profile-stream")
-    query = start_profile_ingest(doc_table_stream(spark, data_dir, f"{raw.PROFILE_DOCS}.parquet"),
+    query = start_profile_ingest(doc_table_stream(spark, raw.stream_path(data_dir, raw.PROFILE_DOCS)),
                                  f"{out}/output", f"{out}/checkpoint")
     query.awaitTermination()
     return ingested_records(spark, f"{out}/output")

@@ -48,7 +48,7 @@ def streaming_state_order_counts(spark: SparkSession, data_dir: str,
     (EtlRelations.from_dir(spark, data_dir).customers.select("customer_id", "state")
      .write.mode("overwrite").parquet(states_path))
     store = TableStore(spark, f"{out}/tables")
-    query = start_state_counts(order_table_stream(spark, data_dir, f"{raw.ORDERS}.parquet"),
+    query = start_state_counts(order_table_stream(spark, raw.stream_path(data_dir, raw.ORDERS)),
                                spark.read.parquet(states_path), store, f"{out}/checkpoint")
     query.awaitTermination()
     return store.read(COUNTS_TABLE).select("state", F.col("n").cast("long").alias("n"))

@@ -60,7 +60,7 @@ def test_normalize_phone_is_not_idempotent(spark):
 @pytest.mark.parametrize("email,valid", [
     ("a@example.com", True), ("a b@@example.com", True), ("a@mail.example.c", True),
     ("a@example.c", False), ("a@example", False), ("@example.com", False), ("", False),
-    ("a@example.com\n", True), ("a\rb@example.com", True), (None, None),
+    ("a@example.com\n", False), ("a\rb@example.com", True), (None, None),
 ])
 def test_email_is_valid(spark, email, valid):
     assert _one(spark, [email], fx.email_is_valid) == [valid]
@@ -82,3 +82,7 @@ def test_null_invalid_card(spark):
 def test_whole_dollars_rounds_halves_to_even(spark):
     got = _one(spark, [2.5, 3.5, -2.5, 2.4999, None], fx.whole_dollars, "double")
     assert got == [2, 4, -2, 2, None]
+
+
+def test_only_the_first_of_several_extensions_is_cut(spark):
+    assert _one(spark, ["202x1\n555x2", "x1", "202x\n5", "12 x"], fx.phone_digits) == ["2025552", "", "2025", "12"]

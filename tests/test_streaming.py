@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
+from larder.sources import raw
 from larder.sources.table_store import TableStore
 from larder.streaming import orders_ingest, profile_ingest, state_counts
 from larder.streaming.orders_ingest import LANDED_ORDERS_SCHEMA
@@ -98,3 +99,14 @@ def test_state_counts_survive_restart(spark, tmp_path):
                                           _order(8, 99, 1, None, "100", 2)])
     run()
     assert sorted(rows(store.read(state_counts.COUNTS_TABLE))) == [("Ohio", 2), ("Utah", 2)]
+
+
+def test_order_stream_reads_a_table_stored_as_file_or_folder(spark, sf_small, tmp_path):
+    expected = raw.orders(spark, sf_small).count()
+    raw.orders(spark, sf_small).repartition(3).write.parquet(raw.input_path(str(tmp_path / "in"), raw.ORDERS))
+    for n, folder in enumerate((sf_small, str(tmp_path / "in"))):
+        stream = orders_ingest.order_table_stream(spark, raw.stream_path(folder, raw.ORDERS))
+        query = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / f"state{n}"))
+                 .trigger(availableNow=True).start(str(tmp_path / f"out{n}")))
+        query.awaitTermination()
+        assert spark.read.parquet(str(tmp_path / f"out{n}")).count() == expected
