@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1%, so a 5% error bound sits
@@ -30,13 +30,14 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float,
 
     Counts per (column, value) are combined inside every task before the shuffle, so the
     exchange carries one row per distinct value per task and never the rows themselves;
-    each column's total comes from the same aggregate. The counts are exact, which meets
+    each column's total is a second aggregation, one row per column, joined back. The counts are exact, which meets
     any error bound on counts and membership.
     """
     pairs = (df.select(*columns).unpivot([], list(columns), group_name, key_name)
              .where(F.col(key_name).isNotNull()))
     counts = pairs.groupBy(group_name, key_name).agg(F.count(F.lit(1)).alias(name))
-    totals = F.sum(name).over(Window.partitionBy(group_name))
-    return (counts.withColumn("_total", totals)
+    # One total per named column, so broadcasting them is safe at any scale.
+    totals = F.broadcast(counts.groupBy(group_name).agg(F.sum(name).alias("_total")))
+    return (counts.join(totals, group_name)
             .where(F.col(name) >= F.lit(min_share) * F.col("_total"))
             .select(group_name, key_name, F.col(name).cast("long").alias(name)))

@@ -2,7 +2,9 @@
 
 Orders are the large, skewed side (one house account can hold a large share of them). The
 joins are written so that the order side is always the one Spark's adaptive skew handling is
-allowed to split: inner joins, or outer joins that preserve the order side.
+allowed to split: inner joins, or outer joins that preserve the order side. Spark splits a hot
+key only where both sides come straight from a shuffle, so callers write the customer side first
+when it is itself a join on the customer key.
 """
 
 from __future__ import annotations
@@ -10,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.schemas import (CARD_COLUMNS, CUSTOMER_COLUMNS, INFO_COLUMNS, ORDER_COLUMNS,
-                            REPORT_VIEW_COLUMNS, STATS_COLUMNS, STATS_MEASURES, WIDE_COLUMNS)
+from larder.schemas import (CARD_COLUMNS, INFO_COLUMNS, ORDER_COLUMNS, REPORT_VIEW_COLUMNS,
+                            STATS_COLUMNS)
 
 
 def _null_columns(df: DataFrame, columns) -> list:
@@ -43,11 +45,17 @@ def consolidate(customers_stats: DataFrame, orders: DataFrame,
     return matched.unionByName(placeholders)
 
 
-def wide_relation(customers: DataFrame, stats: DataFrame, orders: DataFrame,
-                  order_keys: DataFrame | None = None) -> DataFrame:
-    """Customers, their distinct statistics rows and their distinct orders, in one relation."""
-    wide = consolidate(attach_stats(customers, stats), orders, order_keys=order_keys)
-    return wide.select(*WIDE_COLUMNS)
+def orders_and_customers(customers: DataFrame, orders: DataFrame,
+                         key: str = "customer_id") -> DataFrame:
+    """Orders of known customers with the columns of ``customers``, and every customer once
+    more with NULL order columns.
+
+    Meant for counts of distinct non-NULL values, where the extra row adds nothing but lets
+    customers without orders appear; ``consolidate`` would need an anti join for that.
+    """
+    order_cols = [c for c in orders.columns if c != key]
+    alone = customers.select(*customers.columns, *_null_columns(orders, order_cols))
+    return customers.join(orders, key).unionByName(alone)
 
 
 def table_orders(wide: DataFrame) -> DataFrame:
@@ -75,14 +83,6 @@ def table_customer_stats(customers_stats: DataFrame) -> DataFrame:
     return customers_stats.select(*STATS_COLUMNS)
 
 
-def split_columns(customers: DataFrame, key: str, columns) -> tuple[DataFrame, DataFrame]:
-    """Move ``columns`` to their own relation; both parts keep ``key``."""
-    part = customers.select(key, *columns)
-    rest = customers.select(key, *[c for c in customers.columns
-                                   if c != key and c not in columns])
-    return part, rest
-
-
 def customer_dimension(info: DataFrame, stats: DataFrame, cards: DataFrame,
                        key: str = "customer_id") -> DataFrame:
     """Every key of the three customer-level tables with its info, statistics and card rows.
@@ -95,54 +95,7 @@ def customer_dimension(info: DataFrame, stats: DataFrame, cards: DataFrame,
     return (keys.join(info, key, "left").join(stats, key, "left").join(cards, key, "left"))
 
 
-def report_view(orders: DataFrame, info: DataFrame, stats: DataFrame, cards: DataFrame,
-                key: str = "customer_id") -> DataFrame:
-    """Published orders left-joined to customer info, statistics and cards by customer key.
-
-    The three customer-level tables are combined first, so the order-sized side crosses
-    one shuffle and is the preserved side of its join, which skew handling may split.
-    """
-    dims = customer_dimension(info, stats, cards, key)
-    return orders.join(dims, key, "left").select(*REPORT_VIEW_COLUMNS)
-
-
-def counting_view(orders: DataFrame, info: DataFrame, stats: DataFrame, cards: DataFrame,
-                  columns, key: str = "customer_id") -> DataFrame:
-    """Columns ``columns`` of the report view, for jobs that only count distinct values.
-
-    Orders are left-joined only to the customer-level tables that supply one of ``columns``.
-    A left join from orders never drops an order row, and each customer-level table only
-    repeats a row once per matching row of its own, so the distinct combinations of
-    ``columns`` equal those of ``report_view``; only how often a row repeats differs. Jobs
-    that weigh rows (a mean per view row, rows kept with their repeats) use ``report_view``.
-    """
-    wanted = list(columns)
-    out = orders
-    for table in (info, stats, cards):
-        supplied = [c for c in table.columns if c != key and c in wanted]
-        if supplied:
-            out = out.join(table.select(key, *supplied), key, "left")
-    return out.select(*wanted)
-
-
-def orders_with_info(orders: DataFrame, info: DataFrame, key: str = "customer_id") -> DataFrame:
-    return orders.join(info, key, "left").select(*ORDER_COLUMNS, *INFO_COLUMNS[1:])
-
-
-def orders_with_info_stats(orders: DataFrame, info: DataFrame, stats: DataFrame,
-                           key: str = "customer_id") -> DataFrame:
-    return (orders_with_info(orders, info, key).join(stats, key, "left")
-            .select(*ORDER_COLUMNS, *INFO_COLUMNS[1:], *STATS_MEASURES))
-
-
-def orders_with_cards(orders: DataFrame, cards: DataFrame, key: str = "customer_id") -> DataFrame:
-    return orders.join(cards, key, "left").select(*ORDER_COLUMNS, *CARD_COLUMNS[1:])
-
-
-__all__ = [
-    "attach_stats", "consolidate", "wide_relation", "table_orders", "table_credit_cards",
-    "table_customer_info", "table_customer_stats", "split_columns", "customer_dimension",
-    "counting_view",
-    "report_view", "orders_with_info", "orders_with_info_stats", "orders_with_cards",
-    "CUSTOMER_COLUMNS",
-]
+def report_view(orders: DataFrame, dimension: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Published orders left-joined to the combined customer-level tables
+    (``customer_dimension``): one join for the order-sized side, which it preserves."""
+    return orders.join(dimension, key, "left").select(*REPORT_VIEW_COLUMNS)

@@ -8,8 +8,9 @@ instead of recomputing their lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from larder.operators import joins
 from larder.operators.dedup import distinct_rows
 from larder.plans import customers as customer_plans
-from larder.schemas import CARD_COLUMNS, CONTACT_COLUMNS, ORDER_COLUMNS, STATS_COLUMNS
+from larder.schemas import (CARD_COLUMNS, CONTACT_COLUMNS, ORDER_COLUMNS, STATS_COLUMNS,
+                            STATS_MEASURES, WIDE_COLUMNS)
 from larder.session import new_work_dir, run_concurrently
 from larder.sources import raw
 from larder.sources.table_store import TableStore
@@ -34,34 +36,40 @@ def dedup_stats(stats: DataFrame) -> DataFrame:
     return distinct_rows(stats, STATS_COLUMNS)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder below the checkpoint root, and read back.
+
+    Spark splits a hot key only in a join whose two sides both come straight from a shuffle.
+    A customer-level relation is itself a join on the customer key, so it is written before
+    orders join it; the house account's orders then spread over many tasks.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass
 class EtlRelations:
-    """The ETL's relations over three raw inputs, each built on first use."""
+    """The ETL's relations over the raw inputs. An input is opened, and a relation built, on
+    first use, so a job needs only the inputs it reads."""
 
-    profiles: DataFrame
-    stats_raw: DataFrame
-    orders_raw: DataFrame
+    open_input: Callable[[str], DataFrame]
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "EtlRelations":
-        return cls(raw.profiles(spark, data_dir), raw.stats(spark, data_dir),
-                   raw.orders(spark, data_dir))
+        return cls(partial(raw.read_input, spark, data_dir))
 
-    @classmethod
-    def shared_dimensions(cls, spark: SparkSession, data_dir: str,
-                          label: str = "dimensions") -> "EtlRelations":
-        """Relations whose cleaned customers and distinct statistics are written once.
-
-        Jobs that join orders to several customer-level tables (the wide relation, the
-        report view) use the customers in more than one branch of their plan. Column pruning
-        gives each branch a different projection, so Spark cannot reuse one branch's
-        exchange for another and would deduplicate and key the customers once per branch.
-        Writing the two customer-sized relations to a new folder below the checkpoint root
-        runs that work once and gives the optimizer exact sizes for its join choices; the
-        order-sized relation stays lazy and is read once.
-        """
-        return cls.from_dir(spark, data_dir).materialized(new_work_dir(spark, label),
-                                                          names=("customers", "stats"))
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return self.open_input(raw.PROFILES)
+
+    @cached_property
+    def stats_raw(self) -> DataFrame:
+        return self.open_input(raw.STATS)
+
+    @cached_property
+    def orders_raw(self) -> DataFrame:
+        return self.open_input(raw.ORDERS)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -85,13 +93,21 @@ class EtlRelations:
         return (self.orders_raw.select("customer_id").where(F.col("customer_id").isNotNull())
                 .distinct())
 
+    @cached_property
+    def known_orders(self) -> DataFrame:
+        """Raw order rows, repeats included, of cleaned customers: enough to count distinct
+        orders, and free of the order-sized shuffle that removes repeats."""
+        return self.orders_raw.select(*ORDER_COLUMNS).join(
+            self.customers.select("customer_id"), "customer_id", "left_semi")
+
     @cached_property
     def customers_stats(self) -> DataFrame:
         return joins.attach_stats(self.customers, self.stats)
 
     @cached_property
     def wide(self) -> DataFrame:
-        return joins.wide_relation(self.customers, self.stats, self.orders, self.order_keys)
+        """Customers, their distinct statistics rows and their distinct orders."""
+        return self.with_orders(self.customers_stats).select(*WIDE_COLUMNS)
 
     @cached_property
     def tables(self) -> dict[str, DataFrame]:
@@ -102,18 +118,41 @@ class EtlRelations:
             "customer_stats": joins.table_customer_stats(self.customers_stats),
         }
 
-    @cached_property
-    def counting_tables(self) -> dict[str, DataFrame]:
-        """The published tables as jobs that only count distinct values may read them.
+    def with_orders(self, customer_rows: DataFrame) -> DataFrame:
+        """Each of ``customer_rows`` with each distinct order of its customer, or with NULLs if
+        there is none. This is the only join of a job that moves the orders."""
+        return joins.consolidate(written(customer_rows, "customers"), self.orders,
+                                 order_keys=self.order_keys)
 
-        Orders are consolidated without first removing repeated order rows: a repeat can
-        only repeat rows, never add or remove a distinct combination, and the counting
-        aggregation drops repeats inside each task. This saves the order-sized shuffle of
-        the deduplication.
+    def published_orders(self, columns: Sequence[str] = ()) -> DataFrame:
+        """The published orders with customer-level ``columns`` beside them.
+
+        A customer's orders are published once per statistics row. Columns of the statistics
+        are joined to each of those rows again, as a reader of the published tables would.
+        """
+        rows = self.customers_stats.select(
+            "customer_id", *[c for c in columns if c not in STATS_MEASURES])
+        if set(columns) & set(STATS_MEASURES):
+            rows = joins.attach_stats(rows, self.stats)
+        return self.with_orders(rows).select(*ORDER_COLUMNS, *columns)
+
+    def countable_orders(self, columns: Sequence[str]) -> DataFrame:
+        """Customer-level ``columns`` with the order rows, for counts of distinct values.
+
+        Repeated orders stay, and every customer also has one row without an order, so that
+        groups without orders appear; neither changes a distinct count of non-NULL values.
         """
-        orders = self.orders_raw.select(*ORDER_COLUMNS)
-        wide = joins.wide_relation(self.customers, self.stats, orders, self.order_keys)
-        return {**self.tables, "orders": joins.table_orders(wide)}
+        customers = written(self.customers.select("customer_id", *columns), "customers")
+        return joins.orders_and_customers(customers, self.orders_raw.select(*ORDER_COLUMNS))
+
+    def only(self, keys: DataFrame) -> "EtlRelations":
+        """The relations of the customers in ``keys`` alone; the rest is dropped before any
+        other work on orders."""
+        part = EtlRelations(self.open_input)
+        part.__dict__.update(
+            customers=self.customers.join(keys, "customer_id", "left_semi"),
+            orders_raw=self.orders_raw.join(keys, "customer_id", "left_semi"))
+        return part
 
     def materialized(self, work_dir: str,
                      names: tuple[str, ...] = ("customers", "stats", "orders")) -> "EtlRelations":
@@ -123,17 +162,22 @@ class EtlRelations:
         The written tables cut the lineage: a lost executor re-reads them instead of
         re-running deduplication and key assignment.
         """
-        spark = self.profiles.sparkSession
-        paths = {name: f"{work_dir}/{name}" for name in names}
         frames = {name: getattr(self, name) for name in names}
-        run_concurrently({name: (lambda df=frames[name], path=paths[name]:
-                                 df.write.mode("overwrite").parquet(path))
-                          for name in names})
-        parts = {name: spark.read.parquet(path) for name, path in paths.items()}
-        copy = EtlRelations(self.profiles, self.stats_raw, self.orders_raw)
-        copy.__dict__.update(parts)
+        run_concurrently({name: (lambda df=df, name=name:
+                                 df.write.mode("overwrite").parquet(f"{work_dir}/{name}"))
+                          for name, df in frames.items()})
+        copy = EtlRelations(self.open_input)
+        copy.__dict__.update({name: df.sparkSession.read.parquet(f"{work_dir}/{name}")
+                              for name, df in frames.items()})
         return copy
 
+    def with_wide_written(self, work_dir: str) -> "EtlRelations":
+        """The same relations with the wide one written once, for jobs that read it several
+        times: orders are joined a single time."""
+        self.wide.write.mode("overwrite").parquet(f"{work_dir}/wide")
+        self.__dict__["wide"] = self.wide.sparkSession.read.parquet(f"{work_dir}/wide")
+        return self
+
 
 # Jobs over the raw inputs.
 
@@ -146,23 +190,28 @@ def join_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EtlRelations.shared_dimensions(spark, data_dir).wide
+    return EtlRelations.from_dir(spark, data_dir).wide
 
 
-def split_card_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card part of the cleaned customers; ``contact_part`` gives the other part."""
-    cards, _ = joins.split_columns(EtlRelations.from_dir(spark, data_dir).customers,
-                                   "customer_id", CARD_COLUMNS[1:])
-    return cards
+def split_customers(customers: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Deliver the card part and the contact part of cleaned customers as two tables."""
+    customers = written(customers, "customers")
+    parts = {"card_part": customers.select(*CARD_COLUMNS),
+             "contact_part": customers.select(*CONTACT_COLUMNS)}
+    run_concurrently({name: (lambda name=name: store.write(parts[name], name)) for name in parts})
+    return store.read("card_part"), store.read("contact_part")
 
 
-def contact_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = EtlRelations.from_dir(spark, data_dir).customers
-    return customers.select(*CONTACT_COLUMNS)
+def split_card_columns(spark: SparkSession, data_dir: str,
+                       out_root: str | None = None) -> DataFrame:
+    """Write the card part and the contact part of the customers; returns the card part."""
+    store = TableStore(spark, out_root or new_work_dir(spark, "split"))
+    cards, _ = split_customers(EtlRelations.from_dir(spark, data_dir).customers, store)
+    return cards
 
 
 def table_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EtlRelations.shared_dimensions(spark, data_dir).tables["orders"]
+    return EtlRelations.from_dir(spark, data_dir).published_orders()
 
 
 def table_credit_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,16 +251,7 @@ def publish_tables(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 def table_scan(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Publish the four tables, then read each back whole and count its rows."""
-    root = out_root or new_work_dir(spark, "published")
-    relations = EtlRelations.from_dir(spark, data_dir).materialized(f"{root}/_work")
-    store = TableStore(spark, f"{root}/tables")
-    publish(relations.tables, store)
-    parts = [store.read(name).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count") for name in PUBLISHED_TABLES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return publish_tables(spark, data_dir, out_root)
 
 
 def table_replace_sink(spark: SparkSession, data_dir: str,

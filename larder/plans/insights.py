@@ -10,7 +10,7 @@ from larder.operators.approx import approx_distinct_by, frequent_values
 from larder.operators.linkage import cluster
 from larder.operators.stats import reconcile_stats, recompute_stats
 from larder.plans.etl import EtlRelations
-from larder.plans.report import counting_view_of
+from larder.plans.report import orders_by_state
 from larder.schemas import COURSES, ORDER_COLUMNS
 from larder.sources import raw
 
@@ -27,7 +27,7 @@ def recompute_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    rel = EtlRelations.shared_dimensions(spark, data_dir)
+    rel = EtlRelations.from_dir(spark, data_dir)
     return reconcile_stats(rel.stats, recompute_stats(rel.orders, rel.customers), rel.customers)
 
 
@@ -54,15 +54,13 @@ def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = counting_view_of(EtlRelations.shared_dimensions(spark, data_dir).counting_tables,
-                            ["state", "order_id"])
-    return approx_distinct_by(view, "state", "order_id")
+    return approx_distinct_by(orders_by_state(EtlRelations.from_dir(spark, data_dir)), "state",
+                              "order_id")
 
 
 def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = counting_view_of(EtlRelations.shared_dimensions(spark, data_dir).counting_tables,
-                            ["state", "customer_id"])
-    return approx_distinct_by(view, "state", "customer_id")
+    return approx_distinct_by(EtlRelations.from_dir(spark, data_dir).customers, "state",
+                              "customer_id")
 
 
 def approx_top_dishes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The report: the view over the published tables, the mean spend and the rankings.
 
 Every ranking counts distinct orders or customers, so repeated view rows never change a
-result; Spark drops joins whose columns a ranking does not use.
+result, and a ranking over the raw inputs joins only what it counts.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from larder import functions as fx
 from larder.operators import joins
-from larder.operators.ranking import (count_distinct_by, top_groups, top_groups_per_column,
-                                      top_groups_together)
-from larder.plans.etl import EtlRelations, publish
-from larder.schemas import COURSES
+from larder.operators.ranking import (count_distinct_by, rank_groups, top_groups,
+                                      top_groups_per_column, top_groups_together)
+from larder.plans.etl import EtlRelations, publish, written
+from larder.schemas import (CARD_COLUMNS, COURSES, INFO_COLUMNS, ORDER_COLUMNS,
+                            REPORT_VIEW_COLUMNS, STATS_MEASURES)
 from larder.session import new_work_dir
 from larder.sources.table_store import TableStore
 
@@ -22,8 +23,10 @@ TOP_K = 10
 
 
 def view_of(tables: dict[str, DataFrame]) -> DataFrame:
-    return joins.report_view(tables["orders"], tables["customer_info"],
-                             tables["customer_stats"], tables["credit_cards"])
+    """The report view over published tables; the customer-level ones are combined first."""
+    dimension = written(joins.customer_dimension(
+        tables["customer_info"], tables["customer_stats"], tables["credit_cards"]), "dimension")
+    return joins.report_view(tables["orders"], dimension)
 
 
 def average_spend_of(view: DataFrame) -> DataFrame:
@@ -33,61 +36,62 @@ def average_spend_of(view: DataFrame) -> DataFrame:
                     .alias("avg_spent"))
 
 
-def average_spend_rounded_of(view: DataFrame) -> DataFrame:
-    return average_spend_of(view).select(fx.whole_dollars("avg_spent").alias("avg_spent_rounded"))
+def average_spend_from(rel: EtlRelations) -> DataFrame:
+    """``average_spend_of`` the report view, without building the view.
 
-
-def rankings(view: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
-    """The eight rankings of the report, keyed by name."""
-    return {
-        "top_states_by_orders": top_groups(view, "state", "order_id", k),
-        "bottom_states_by_orders": top_groups(view, "state", "order_id", k, ascending=True),
-        "top_states_by_customers": top_groups(view, "state", "customer_id", k),
-        **{f"top_{course}": top_groups(view, course, "order_id", k) for course in COURSES},
-        "top_customer_contacts": top_customer_contacts_of(view, k),
-    }
+    A customer with s statistics rows and o distinct orders has each of its statistics rows
+    s * max(o, 1) times in the view. Orders are counted per customer first, so the joins are
+    between relations of one row per customer.
+    """
+    orders = rel.orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    spends = rel.stats.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("total_spent").alias("_spent"),
+        F.count("total_spent").alias("_spends"))
+    times = F.col("_rows") * F.greatest(F.coalesce("_orders", F.lit(0)), F.lit(1))
+    per_customer = (spends.join(rel.customers.select("customer_id"), "customer_id")
+                    .join(orders, "customer_id", "left").withColumn("_times", times))
+    return per_customer.agg(
+        (F.sum(F.col("_spent") * F.col("_times").cast("decimal(18,0)")).cast("double")
+         / F.sum(F.col("_spends") * F.col("_times"))).alias("avg_spent"))
 
 
 def top_customer_ids(view: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_groups(view, "customer_id", "order_id", k)
 
 
-def semi_join_top(view: DataFrame, k: int = TOP_K) -> DataFrame:
-    """View rows of the top customers: ``customer_id, order_id``, repeats kept.
-
-    The top list has at most k rows, so broadcasting it is safe at any scale.
-    """
-    top = F.broadcast(top_customer_ids(view, k).select("customer_id"))
-    return view.join(top, "customer_id", "left_semi").select("customer_id", "order_id")
-
-
-def top_customer_details(view: DataFrame, k: int = TOP_K) -> DataFrame:
-    counts = (semi_join_top(view, k).groupBy("customer_id")
-              .agg(F.count_distinct("order_id").alias("unique_orders_count")))
-    return (view.join(F.broadcast(counts), "customer_id", "inner")
-            .select("customer_id", "unique_orders_count", "name", "email", "phone_number",
-                    "order_id"))
-
-
-def one_contact_per_customer(details: DataFrame) -> DataFrame:
-    """One row per customer: the contact fields of its row with the smallest order_id
-    (NULLs last). An aggregation, so a customer with very many rows is combined map-side."""
-    first = F.min(F.struct(F.col("order_id").isNull().alias("no_order"), "order_id", "name",
-                           "email", "phone_number")).alias("_first")
-    return (details.groupBy("customer_id", "unique_orders_count").agg(first)
-            .select("customer_id", "unique_orders_count", "_first.name", "_first.email",
-                    "_first.phone_number"))
-
-
-def top_customer_contacts_of(view: DataFrame, k: int = TOP_K) -> DataFrame:
-    top = top_customer_ids(view, k)
-    contacts = one_contact_per_customer(
-        view.join(F.broadcast(top.select("customer_id", F.col("n").alias("unique_orders_count"),
-                                         "rank")), "customer_id", "inner")
-        .select("customer_id", "unique_orders_count", "name", "email", "phone_number",
-                "order_id"))
-    return (contacts.join(F.broadcast(top.select("customer_id", "rank")), "customer_id")
-            .select("rank", "customer_id", "name", "email", "phone_number",
+def top_customers_from(rel: EtlRelations, k: int = TOP_K) -> DataFrame:
+    """``top_customer_ids`` of the report view: orders are counted per key before unknown keys
+    drop out, and customers without orders count 0."""
+    counts = count_distinct_by(rel.orders_raw, "customer_id", "order_id")
+    known = (rel.customers.select("customer_id").join(counts, "customer_id", "left")
+             .withColumn("n", F.coalesce("n", F.lit(0))))
+    return rank_groups(known, "customer_id", k).select("customer_id", "n", "rank")
+
+
+def top_customer_rows(rel: EtlRelations, k: int = TOP_K) -> DataFrame:
+    """View rows of the top customers, repeats kept, with the customer's number of distinct
+    orders. Only those k customers' orders are joined."""
+    top = written(top_customers_from(rel, k), "top")
+    # At most k keys, so broadcasting them is safe at any scale.
+    part = rel.only(F.broadcast(top.select("customer_id")))
+    columns = ["name", "email", "phone_number"]
+    # The view repeats a customer's rows once per statistics row, twice over.
+    customers = joins.attach_stats(part.customers_stats.select("customer_id", *columns),
+                                   part.stats).select("customer_id", *columns)
+    return (part.with_orders(customers)
+            .join(F.broadcast(top.withColumnRenamed("n", "unique_orders_count")), "customer_id")
+            .select("customer_id", "unique_orders_count", *columns, "order_id"))
+
+
+def contacts_of(top: DataFrame, info: DataFrame) -> DataFrame:
+    """The top customers with their contact fields; of several info rows the least one wins,
+    which is what the row with the smallest order gives, as orders pair with every info row."""
+    first = F.min(F.struct("name", "email", "phone_number")).alias("_first")
+    found = top.join(info.select("customer_id", "name", "email", "phone_number"),
+                     "customer_id", "left")
+    return (found.groupBy("rank", "customer_id", F.col("n").alias("unique_orders_count"))
+            .agg(first)
+            .select("rank", "customer_id", "_first.name", "_first.email", "_first.phone_number",
                     "unique_orders_count"))
 
 
@@ -166,7 +170,7 @@ TEXT_RANKINGS = {
 REVERSED_RANKINGS = {"bottom_states_by_orders": "top_states_by_orders"}
 
 
-def report_rows(view: DataFrame, k: int = TOP_K) -> DataFrame:
+def report_rows(view: DataFrame, info: DataFrame, k: int = TOP_K) -> DataFrame:
     """The whole report as one result: ``report, rank, label, value``.
 
     The mean spend reads one column; the seven state and dish rankings come from one
@@ -180,142 +184,124 @@ def report_rows(view: DataFrame, k: int = TOP_K) -> DataFrame:
     text = top_groups_together(view, TEXT_RANKINGS, k, REVERSED_RANKINGS).select(
         F.col("ranking").alias("report"), "rank", F.col("key").alias("label"),
         F.col("n").cast("double").alias("value"))
-    contacts = top_customer_contacts_of(view, k).select(
+    contacts = contacts_of(top_customer_ids(view, k), info).select(
         F.lit("top_customer_contacts").alias("report"), "rank",
         F.col("customer_id").cast("string").alias("label"),
         F.col("unique_orders_count").cast("double").alias("value"))
     return average.unionByName(text).unionByName(contacts)
 
 
-# Jobs over the raw inputs: the ETL's tables are built lazily, then the view.
-
-def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return EtlRelations.shared_dimensions(spark, data_dir).tables
-
-
-def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return view_of(_tables(spark, data_dir))
-
+# Jobs over the raw inputs. Each joins orders once, or not at all where its result allows.
 
-def counting_view_of(tables: dict[str, DataFrame], columns) -> DataFrame:
-    return joins.counting_view(tables["orders"], tables["customer_info"],
-                               tables["customer_stats"], tables["credit_cards"], columns)
+def _relations(spark: SparkSession, data_dir: str) -> EtlRelations:
+    return EtlRelations.from_dir(spark, data_dir)
 
 
-def _counting_view(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The view's ``columns`` for a job that only counts distinct values."""
-    relations = EtlRelations.shared_dimensions(spark, data_dir)
-    return counting_view_of(relations.counting_tables, columns)
-
-
-STATE_COLUMNS = ["state", "order_id", "customer_id", "total"]
-CONTACT_VIEW_COLUMNS = ["customer_id", "order_id", "name", "email", "phone_number"]
+def orders_by_state(rel: EtlRelations) -> DataFrame:
+    """Rows to count orders or customers of a state from."""
+    return rel.countable_orders(["state"])
 
 
 def report_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _view(spark, data_dir)
+    return _relations(spark, data_dir).published_orders(REPORT_VIEW_COLUMNS[len(ORDER_COLUMNS):])
 
 
 def join_orders_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return joins.orders_with_info(t["orders"], t["customer_info"])
+    return _relations(spark, data_dir).published_orders(INFO_COLUMNS[1:])
 
 
 def join_orders_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return joins.orders_with_info_stats(t["orders"], t["customer_info"], t["customer_stats"])
+    return _relations(spark, data_dir).published_orders(INFO_COLUMNS[1:] + STATS_MEASURES)
 
 
 def join_orders_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return joins.orders_with_cards(t["orders"], t["credit_cards"])
+    return _relations(spark, data_dir).published_orders(CARD_COLUMNS[1:])
 
 
 def average_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return average_spend_of(_view(spark, data_dir))
+    return average_spend_from(_relations(spark, data_dir))
 
 
 def average_spend_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return average_spend_rounded_of(_view(spark, data_dir))
+    return average_spend(spark, data_dir).select(
+        fx.whole_dollars("avg_spent").alias("avg_spent_rounded"))
 
 
 def average_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ``total_spent`` with each customer statistics row counted once."""
-    return average_spend_of(_tables(spark, data_dir)["customer_stats"])
+    return average_spend_of(_relations(spark, data_dir).tables["customer_stats"])
 
 
 def orders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_distinct_by(_counting_view(spark, data_dir, "state", "order_id"), "state",
-                             "order_id")
+    return count_distinct_by(orders_by_state(_relations(spark, data_dir)), "state", "order_id")
 
 
 def top_states_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_counting_view(spark, data_dir, "state", "order_id"), "state", "order_id",
-                      TOP_K)
+    return rank_groups(orders_per_state(spark, data_dir), "state", TOP_K)
 
 
 def bottom_states_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_counting_view(spark, data_dir, "state", "order_id"), "state", "order_id",
-                      TOP_K, ascending=True)
+    return rank_groups(orders_per_state(spark, data_dir), "state", TOP_K, ascending=True)
 
 
 def top_states_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_counting_view(spark, data_dir, "state", "customer_id"), "state",
-                      "customer_id", TOP_K)
+    """Every customer is in the view by construction, so orders are not read."""
+    return top_groups(_relations(spark, data_dir).customers, "state", "customer_id", TOP_K)
+
+
+def _top_dishes(spark: SparkSession, data_dir: str, course: str) -> DataFrame:
+    return top_groups(_relations(spark, data_dir).known_orders, course, "order_id", TOP_K)
 
 
 def top_aperitifs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_counting_view(spark, data_dir, "aperitifs", "order_id"), "aperitifs",
-                      "order_id", TOP_K)
+    return _top_dishes(spark, data_dir, "aperitifs")
 
 
 def top_appetizers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_counting_view(spark, data_dir, "appetizers", "order_id"), "appetizers",
-                      "order_id", TOP_K)
+    return _top_dishes(spark, data_dir, "appetizers")
 
 
 def top_entrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_counting_view(spark, data_dir, "entrees", "order_id"), "entrees",
-                      "order_id", TOP_K)
+    return _top_dishes(spark, data_dir, "entrees")
 
 
 def top_desserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups(_counting_view(spark, data_dir, "desserts", "order_id"), "desserts",
-                      "order_id", TOP_K)
+    return _top_dishes(spark, data_dir, "desserts")
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_customer_ids(_counting_view(spark, data_dir, "customer_id", "order_id"), TOP_K)
+    return top_customers_from(_relations(spark, data_dir))
 
 
 def semi_join_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return semi_join_top(_view(spark, data_dir), TOP_K)
+    return top_customer_rows(_relations(spark, data_dir)).select("customer_id", "order_id")
 
 
 def join_top_customer_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_customer_details(_view(spark, data_dir), TOP_K)
+    return top_customer_rows(_relations(spark, data_dir))
 
 
-def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_contact_per_customer(
-        top_customer_details(_counting_view(spark, data_dir, *CONTACT_VIEW_COLUMNS), TOP_K))
+def top_customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    rel = _relations(spark, data_dir)
+    return contacts_of(top_customers_from(rel), rel.customers)
 
 
-def top_customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_customer_contacts_of(_counting_view(spark, data_dir, *CONTACT_VIEW_COLUMNS), TOP_K)
+def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_customer_contacts(spark, data_dir).select(
+        "customer_id", "unique_orders_count", "name", "email", "phone_number")
 
 
 def top_dishes_all_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups_per_column(_counting_view(spark, data_dir, "order_id", *COURSES), COURSES,
-                                 "order_id", TOP_K)
+    return top_groups_per_column(_relations(spark, data_dir).known_orders, COURSES, "order_id",
+                                 TOP_K)
 
 
 def state_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_summary_of(_counting_view(spark, data_dir, *STATE_COLUMNS))
+    return state_summary_of(orders_by_state(_relations(spark, data_dir)))
 
 
 def state_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_spend_per_customer_of(_counting_view(spark, data_dir, *STATE_COLUMNS))
+    return state_spend_per_customer_of(orders_by_state(_relations(spark, data_dir)))
 
 
 def report_end_to_end(spark: SparkSession, data_dir: str,
@@ -329,8 +315,7 @@ def report_end_to_end(spark: SparkSession, data_dir: str,
 
 
 # The view columns the report reads.
-REPORT_COLUMNS = ["order_id", "customer_id", "state", *COURSES, "total_spent", "name", "email",
-                  "phone_number"]
+REPORT_COLUMNS = ["order_id", "customer_id", "state", *COURSES, "total_spent"]
 
 
 def report_from_store(store: TableStore, k: int = TOP_K,
@@ -347,4 +332,4 @@ def report_from_store(store: TableStore, k: int = TOP_K,
         spark = view.sparkSession
         view.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/view")
         view = spark.read.parquet(f"{work_dir}/view")
-    return report_rows(view, k)
+    return report_rows(view, tables["customer_info"], k)

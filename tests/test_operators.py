@@ -94,26 +94,17 @@ def test_report_view_equals_chained_left_joins(spark):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 8), st.one_of(st.none(), st.integers(0, 5))),
-                max_size=25),
-       st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)),
-                          st.sampled_from(["NY", "CA", None])), max_size=8),
-       st.lists(st.one_of(st.none(), st.integers(0, 5)), max_size=8),
-       st.lists(st.one_of(st.none(), st.integers(0, 5)), max_size=8))
-def test_counting_view_keeps_the_distinct_rows_of_the_view(spark, orders, info, stats, cards):
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 8)),
+                          st.one_of(st.none(), st.integers(0, 5))), max_size=25),
+       st.dictionaries(st.integers(0, 5), st.sampled_from(["NY", "CA", None]), max_size=6))
+def test_countable_orders_give_the_counts_of_the_full_join(spark, orders, states):
     orders_df = spark.createDataFrame(orders, "order_id long, customer_id long")
-    info_df = spark.createDataFrame(info, "customer_id long, state string")
-    stats_df = spark.createDataFrame([(k, 1) for k in stats],
-                                     "customer_id long, total_orders long")
-    cards_df = spark.createDataFrame([(k, "visa") for k in cards],
-                                     "customer_id long, credit_card_provider string")
-    dims = joins.customer_dimension(info_df, stats_df, cards_df)
-    full = orders_df.join(dims, "customer_id", "left")
-    for columns in (["state", "order_id"], ["customer_id", "order_id", "state"],
-                    ["order_id", "total_orders", "credit_card_provider"]):
-        narrow = joins.counting_view(orders_df, info_df, stats_df, cards_df, columns)
-        assert sorted(set(rows(narrow)), key=str) == \
-            sorted(set(rows(full.select(*columns))), key=str)
+    customers = spark.createDataFrame(list(states.items()), "customer_id long, state string")
+    full = joins.consolidate(customers, orders_df.distinct())
+    countable = joins.orders_and_customers(customers, orders_df)
+    for value in ("order_id", "customer_id"):
+        assert sorted(rows(ranking.count_distinct_by(countable, "state", value))) == \
+            sorted(rows(ranking.count_distinct_by(full, "state", value)))
 
 
 @settings(max_examples=10, deadline=None)
