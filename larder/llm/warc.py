@@ -44,8 +44,12 @@ def train_dictionary(pages: DataFrame, samples: int = 400, sample_chars: int = 1
                      size: int = 65_536) -> bytes:
     """A compression dictionary from the first ``sample_chars`` characters of ``samples`` pages
     chosen by hash. Empty if there is too little to learn from."""
-    rows = (pages.select("page_id", F.substring("html", 1, sample_chars).alias("html"))
-            .where(F.length("html") > 0).orderBy(F.xxhash64("page_id"), "page_id").limit(samples).collect())
+    # Every task sends its own first rows to the driver. Only the lowest hashes can be chosen, so a
+    # bound that about four times the sample stays below keeps their number from growing.
+    highest = min(2**63 - 1, 2**64 * 4 * samples // max(1, pages.count()) - 2**63)
+    order = F.xxhash64("page_id")
+    rows = (pages.where(order <= highest).select("page_id", F.substring("html", 1, sample_chars).alias("html"))
+            .where(F.length("html") > 0).orderBy(order, "page_id").limit(samples).collect())
     try:
         return zstandard.train_dictionary(size, [r["html"].encode() for r in rows]).as_bytes()
     except zstandard.ZstdError:
