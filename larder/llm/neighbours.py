@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import batched
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ ROUNDS = 2  # of NN-descent
 TABLES = 12  # of random planes for the first graph
 MEETING = 2_048  # vectors compared with one another at once, at most
 ENTRIES = 1_024  # sampled nodes where searches for new vectors start
-BEAM = 96  # nearest nodes a search keeps expanding
+BEAM = 256  # nearest nodes a search keeps expanding, at least
 
 _NEAR = "node bigint, ids array<bigint>, distances array<float>"
 
@@ -142,10 +143,12 @@ def _distance(a: str, b: str) -> Column:
                               F.lit(0.0), lambda total, x: total + x))
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int | None = None) -> DataFrame:
     """``query_id, node, score`` for the ``beam`` nearest nodes found for each query
     (``query_id, query, own``) by walking ``graph`` over ``nodes`` (``node, vector``). ``own`` is the
-    node with the query's vector, or NULL."""
+    node with the query's vector, or NULL. The graph misses more true neighbours the more nodes there
+    are, so by default the beam widens with the square root of their number."""
+    beam = beam or max(BEAM, isqrt(nodes.count()))
     entries = nodes.orderBy(F.xxhash64("node"), "node").limit(ENTRIES).collect()
     ids = np.array([r["node"] for r in entries], np.int64)
     known = np.array([r["vector"] for r in entries], np.float64)

@@ -81,6 +81,29 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def recall(found, vectors: np.ndarray) -> float:
+    """The share of the ten nearest by brute force among the rows (``query_id``, neighbour) found."""
+    got: dict[int, set] = {}
+    for query, near in found:
+        got.setdefault(query, set()).add(near)
+    exact = {q: set(np.argsort(np.linalg.norm(vectors - vectors[q], axis=1), kind="stable")[:11]) - {q} for q in got}
+    return sum(len(got[q] & exact[q]) for q in got) / (10 * len(got))
+
+
+def test_search_makes_up_for_a_coarse_graph(spark):
+    # Few links and no refinement: as many true neighbours are missing as in the graph of a large table.
+    vectors = np.random.default_rng(2).standard_normal((6_000, 48)).astype(np.float32)
+    nodes = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)],
+                                  "node bigint, vector array<float>").cache()
+    queries = nodes.where("node % 100 = 0").select(
+        F.col("node").alias("query_id"), F.col("vector").alias("query"), F.col("node").alias("own"))
+    neighbours.ensure_rdd_checkpoint_dir(spark)
+    found = neighbours.search(neighbours.build_graph(nodes, 48, degree=6, rounds=0), nodes, queries)
+    near = found.where("node <> query_id").withColumn("rank", F.expr(
+        "row_number() over (partition by query_id order by score)")).where("rank <= 10")
+    assert recall([(r["query_id"], r["node"]) for r in near.collect()], vectors.astype(float)) >= 0.9
+
+
 def test_leaks_are_found_with_replaced_words(spark):
     item = words(0, 30)
     changed = " ".join("other" if n in (7, 19) else w for n, w in enumerate(item.split()))
