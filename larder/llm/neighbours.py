@@ -6,9 +6,8 @@ and are compared with one another. Each round is one join and two shuffles; a fe
 enough. A query starts at its own node, or for a new vector at the nearest of a fixed sample, and
 walks the graph greedily: it expands the nearest vectors found so far until all of them are.
 
-Equal vectors are one node of the graph, so thousands of copies cost no more than one. The graph is
-built on half-precision copies; distances in results are computed on the original vectors in
-double precision.
+Equal vectors are one node of the graph, so thousands of copies cost no more than one. Distances are
+computed in double precision, so a vector of huge components blurs none between the others.
 """
 
 from __future__ import annotations
@@ -47,7 +46,7 @@ def _lists(nodes: list, ids: list, distances: list) -> pa.RecordBatch:
 
 
 def _meet(met: DataFrame, keep: int) -> DataFrame:
-    """Compare the vectors of each ``place`` (``place, node, half``) with one another and offer each
+    """Compare the vectors of each ``place`` (``place, node, vector``) with one another and offer each
     the ``keep`` nearest. Places of more than ``MEETING`` vectors are met in parts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,9 +56,10 @@ def _meet(met: DataFrame, keep: int) -> DataFrame:
                 if len(part) < 2:
                     continue
                 own = np.array([r["node"] for r in part])
-                v = np.frombuffer(b"".join(r["half"] for r in part), np.float16).reshape(len(part), -1).astype(np.float32)
+                v = np.frombuffer(b"".join(r["vector"] for r in part), np.float32).reshape(len(part), -1).astype(np.float64)
                 squares = np.einsum("ij,ij->i", v, v)
-                apart = np.maximum(squares[:, None] + squares[None, :] - 2 * v @ v.T, 0)
+                # Lists hold distances in single precision; one beyond its range still counts as a link.
+                apart = np.clip(squares[:, None] + squares[None, :] - 2 * v @ v.T, 0, np.finfo(np.float32).max)
                 apart[own[:, None] == own[None, :]] = np.inf
                 n = min(keep, len(part) - 1)
                 nearest = np.argpartition(apart, n - 1, axis=1)[:, :n]
@@ -105,7 +105,7 @@ def build_graph(nodes: DataFrame, dimension: int, degree: int = DEGREE, rounds:
     count = nodes.count()
     bits = max(0, round(np.log2(max(count, 1) / (0.75 * MEETING))))
     planes = rng.standard_normal((dimension, TABLES * bits)).astype(np.float32)
-    sample = np.array([r["vector"] for r in nodes.orderBy(F.xxhash64("node")).limit(ENTRIES).collect()], np.float32)
+    sample = np.array([r["vector"] for r in nodes.orderBy(F.xxhash64("node")).limit(ENTRIES).collect()], np.float64)
     middle = np.median(sample @ planes, axis=0) if len(sample) and bits else np.zeros(TABLES * bits)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,18 +113,15 @@ def build_graph(nodes: DataFrame, dimension: int, degree: int = DEGREE, rounds:
             v = np.array(batch.column("vector").to_pylist(), np.float32).reshape(-1, dimension)
             side = (v @ planes > middle).reshape(len(v), TABLES, bits)
             codes = (side * (1 << np.arange(bits))).sum(axis=2) + (np.arange(TABLES) << 48)
-            # Scaled to the range of half precision, which keeps the order of distances.
-            half = (v / np.float32(scale)).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([h.tobytes() for h in half], pa.binary()),
-                 pa.array(list(codes.astype(np.int64)), pa.list_(pa.int64()))], ["node", "half", "places"])
+                [batch.column("node"), pa.array([x.tobytes() for x in v], pa.binary()),
+                 pa.array(list(codes.astype(np.int64)), pa.list_(pa.int64()))], ["node", "vector", "places"])
 
-    scale = nodes.agg(F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()[0] or 1.0
-    halves = nodes.select("node", "vector").mapInArrow(
-        place, "node bigint, half binary, places array<bigint>").checkpoint()
-    graph = _nearest(_meet(halves.select(F.explode("places").alias("place"), "node", "half"), degree),
+    placed = nodes.select("node", "vector").mapInArrow(
+        place, "node bigint, vector binary, places array<bigint>").checkpoint()
+    graph = _nearest(_meet(placed.select(F.explode("places").alias("place"), "node", "vector"), degree),
                      degree).checkpoint()
-    halves = halves.select("node", "half")
+    placed = placed.select("node", "vector")
     for _ in range(rounds):
         near = graph.select(F.col("node").alias("place"), F.explode(F.arrays_zip("ids", "distances")).alias("n"))
         # A popular vector is a neighbour of many; the nearest of them come to its meeting.
@@ -132,7 +129,7 @@ def build_graph(nodes: DataFrame, dimension: int, degree: int = DEGREE, rounds:
             "rank", F.row_number().over(Window.partitionBy("place").orderBy("distances", "node")))
         met = (near.select("place", F.col("n.ids").alias("node"))
                .union(backward.where(F.col("rank") <= degree).select("place", "node")).distinct())
-        offers = _meet(met.join(halves, "node").select("place", "node", "half"), degree // 2)
+        offers = _meet(met.join(placed, "node").select("place", "node", "vector"), degree // 2)
         graph = _nearest(offers.union(graph), degree).checkpoint()
     return graph
 

@@ -104,6 +104,15 @@ def test_search_makes_up_for_a_coarse_graph(spark):
     assert recall([(r["query_id"], r["node"]) for r in near.collect()], vectors.astype(float)) >= 0.9
 
 
+def test_one_huge_vector_leaves_the_others_their_neighbours(spark):
+    vectors = np.random.default_rng(3).standard_normal((6_000, 32)).astype(np.float32)
+    vectors[7, 3] = 1e9  # made-up damage
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 100 == 7).collect()
+    assert len(found) == 600
+    assert recall([(r["query_id"], r["vec_id"]) for r in found], vectors.astype(float)) >= 0.95
+
+
 def test_leaks_are_found_with_replaced_words(spark):
     item = words(0, 30)
     changed = " ".join("other" if n in (7, 19) else w for n, w in enumerate(item.split()))
