@@ -16,7 +16,9 @@ Documents with the same words are one candidate throughout, however many copies
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,51 +34,62 @@ from larder.sources.raw import read_input
 SHINGLE = 5
 PERCENT = 85  # least similarity of a link: shared shingles per hundred of the union
 
-# A pair at the least similarity shares no band with a probability below one in a million.
-BANDS, BAND_ROWS = 25, 5
-SAMPLES = BANDS * BAND_ROWS
+BANDS, BAND_ROWS = 25, 5  # at least so many bands, of so many samples each
 SKETCH_BITS = 512
 # A block holds this many documents and about this many shingles at most.
 BLOCK_DOCS, BLOCK_SHINGLES = 4_000, 4_000_000
 MAX_BROADCAST_ROWS = 200_000
 
-_rng = np.random.default_rng(5)
-_FACTORS = _rng.integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _rng.integers(0, 2**63, SAMPLES, dtype=np.uint64)
-_BAND_FACTORS = _FACTORS[:BAND_ROWS]
 
+def band_count(percent: int) -> int:
+    """Bands of which a pair of that similarity shares none with a probability below one in a million."""
+    return max(BANDS, math.ceil(math.log(1e-6) / math.log(1 - (min(percent, 99) / 100) ** BAND_ROWS)))
 
-def min_hashes(shingle_set: np.ndarray, chunk: int = 4_096) -> np.ndarray:
+
+@cache
+def _hash_functions(samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """An odd factor and a shift for each sample."""
+    rng = np.random.default_rng(5)
+    factors = rng.integers(0, 2**63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors, rng.integers(0, 2**63, samples, dtype=np.uint64)
+
+
+def min_hashes(shingle_set: np.ndarray, samples: int, chunk: int = 4_096) -> np.ndarray:
     """The smallest value of each hash function over the set."""
-    lowest = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
+    factors, shifts = _hash_functions(samples)
+    lowest = np.full(samples, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingle_set), chunk):
-        part = shingle_set[None, at:at + chunk] * _FACTORS[:, None] + _SHIFTS[:, None]
+        part = shingle_set[None, at:at + chunk] * factors[:, None] + shifts[:, None]
         np.minimum(lowest, part.min(axis=1), out=lowest)
     return lowest
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One hash per band of samples, different for equal samples in different bands."""
-    rows = samples.reshape(BANDS, BAND_ROWS)
-    return shingles.mix((shingles.mix(rows) * _BAND_FACTORS).sum(axis=1) + _SHIFTS[:BANDS]).view(np.int64)
+    factors, shifts = _hash_functions(len(samples))
+    rows = samples.reshape(-1, BAND_ROWS)
+    return shingles.mix((shingles.mix(rows) * factors[:BAND_ROWS]).sum(axis=1) + shifts[:len(rows)]).view(np.int64)
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """A bitmap with the bits set that an odd number of samples falls on."""
-    places = shingles.mix(samples ^ _SHIFTS) % np.uint64(SKETCH_BITS)
+    places = shingles.mix(samples ^ _hash_functions(len(samples))[1]) % np.uint64(SKETCH_BITS)
     odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8))
 
 
 def _most_different_bits(percent: int) -> int:
     """XOR bits that a pair of that similarity stays below, but for one in about 10 million."""
-    differing = SAMPLES * (1 - percent / 100)
+    samples = band_count(percent) * BAND_ROWS
+    differing = samples * (1 - percent / 100)
     margin = 5.2 * (differing * percent / 100) ** 0.5
-    return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * (differing + margin)))) + 8
+    return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * (differing + margin)))) + samples // 14
 
 
-def sketch_documents(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id, digest, n_shingles, bands, sketch`` for ``docs`` (``doc_id, text``)."""
+def sketch_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, digest, n_shingles, bands, sketch`` for ``docs`` (``doc_id, text``), with enough
+    bands to find pairs of ``percent`` similarity."""
+    n_samples = band_count(percent) * BAND_ROWS
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +97,7 @@ def sketch_documents(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 words = shingles.words_of(text, lower=True)
                 found = shingles.shingle_set(words, shingle)
-                samples = min_hashes(found)
+                samples = min_hashes(found, n_samples)
                 rows.append((xxhash.xxh3_128_digest(b" ".join(words)), len(found),
                              band_keys(samples) if len(found) else [], odd_sketch(samples).tobytes()))
             digest, n, bands, bits = zip(*rows) if rows else ((), (), (), ())
@@ -172,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "sketches")
-    sketch_documents(docs, shingle).write.parquet(path)
+    sketch_documents(docs, shingle, percent).write.parquet(path)
     sketched = spark.read.parquet(path)
     filled = sketched.where("n_shingles > 0")
     # Copies are combined inside each task before the shuffle.
@@ -200,7 +213,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_input(spark, data_dir, "documents"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that with the smallest ID."""
-    others = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
+    others = near_duplicate_groups(docs, percent=percent).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from larder.llm import (chat, decontamination, mixing, near_duplicates, neighbours, repeated_passages,
                         secrets, token_counts, toxicity, warc)
 from larder.session import new_work_dir
@@ -202,6 +203,16 @@ def test_near_duplicate_groups_match_all_pairs(spark, monkeypatch, block):
         n: (len(s), g) for n, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_corpus_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
+    base = words(0, 120).split()
+    # Shingles in common: 105 of 127 (83%), then 101 of 131 (77%).
+    close, far = ([f"n{i}" if i in new else w for i, w in enumerate(base)] for new in ((40, 80, 119), (20, 50, 90)))
+    docs = documents(spark, [" ".join(base), " ".join(close), words(200, 120), " ".join(far).replace("w", "v"),
+                             " ".join(base).replace("w", "v")])
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2, 3, 4}
+    assert (1 - 0.8 ** near_duplicates.BAND_ROWS) ** near_duplicates.band_count(80) < 1e-6
+
+
 def test_secrets_seen_at_many_owners_are_examples(spark):
     # Made-up credentials: one copied by four owners, one held by a single owner.
     copied, own = "password = Abc123xyz789", 'api_key: "q9Zt71Lm44Xw"'
