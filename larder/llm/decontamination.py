@@ -4,7 +4,8 @@ Texts become words without case and punctuation. A spaced seed hashes a window o
 ignoring fixed positions, so that a replaced word at an ignored position changes nothing; with
 several seeds, most replacements leave some window intact. Documents and benchmark items that
 share a hash are lined up at that place, and a hit counts when enough of the item's words stand
-at their places in the document.
+at their places in the document: a share of the whole item, or nearly all words of one stretch, so
+that a long quotation from a longer item counts, and so does an item with words put in or left out.
 
 Everything is built from Spark's own functions. The seeds of the benchmark are broadcast while
 their number is small, and joined by a shuffle beyond that.
@@ -21,6 +22,8 @@ from larder.sources.raw import read_input
 # Word positions that each seed reads in a window of eleven; it ignores the others.
 SEEDS = ((0, 1, 2, 4, 7, 8, 10), (0, 2, 3, 5, 6, 9, 10), (0, 1, 4, 5, 6, 8, 10))
 SPAN = 11
+# A stretch of an item counts as quoted when so many of its words are equal.
+STRETCH, STRETCH_EQUAL = 13, 12
 MAX_BROADCAST_SEEDS = 2_000_000
 
 
@@ -45,7 +48,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     """``doc_id, item_id, matched, share`` for each benchmark item found in each document.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. An item is found when
-    ``min_share`` of its words stand in the document at one alignment. Items of fewer words than
+    ``min_share`` of its words, or ``STRETCH_EQUAL`` of any ``STRETCH`` in a row, stand in the document
+    at one alignment; ``matched`` and ``share`` are those of the best alignment. Items of fewer words than
     the window are never found: such short strings occur by chance. NULL texts count as empty;
     equal items are found together.
     """
@@ -65,11 +69,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
             # One row per alignment; all its windows cut out the same passage.
             .groupBy("doc_id", "item_id", "length", "start").agg(F.first("passage").alias("passage")))
     expected = F.slice("words", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("passage"))
-    same = F.size(F.filter(F.zip_with("passage", expected, lambda a, b: a == b), lambda x: x))
+    equal = F.zip_with("passage", expected, lambda a, b: a == b)
+    number = lambda flags: F.size(F.filter(flags, lambda x: x))
+    quoted = F.when(F.size("equal") >= STRETCH, F.exists(
+        F.sequence(F.lit(1), F.size("equal") - (STRETCH - 1)),
+        lambda at: number(F.slice("equal", at, STRETCH)) >= STRETCH_EQUAL)).otherwise(False)
     return (hits.join(items, "item_id").where(F.size("words") == F.col("length"))
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct((same / F.col("length")).alias("share"),
-                                                             same.alias("matched"))).alias("best"))
-            .where(F.col("best.share") >= min_share)
+            .select("doc_id", "item_id", "length", equal.alias("equal"))
+            .withColumn("matched", number("equal")).withColumn("share", F.col("matched") / F.col("length"))
+            .where((F.col("share") >= min_share) | quoted)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "matched")).alias("best"))
             .select("doc_id", "item_id", "best.matched", "best.share"))
 
 

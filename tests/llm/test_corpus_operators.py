@@ -126,6 +126,15 @@ def test_leaks_are_found_with_replaced_words(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_long_quotations_and_shifted_items_are_leaks(spark):
+    item = words(0, 59).split()
+    shifted = item[:20] + ["new"] + item[20:40] + ["new"] + item[40:]
+    texts = [f"{words(100, 30)} {words(15, 29)} {words(200, 30)}", " ".join(shifted), f"{words(100, 9)} {words(5, 11)} end"]
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id bigint, text string")
+    got = {r["doc_id"]: r["matched"] for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {0: 29, 1: 20}
+
+
 def test_mix_meets_targets(spark):
     rows = [(n, 40 + n % 50, ["a", "b", None][n % 3]) for n in range(3_000)] + [(5_000, 0, "empty")]
     docs = spark.createDataFrame(rows, "doc_id bigint, n bigint, source string")
