@@ -135,6 +135,14 @@ def test_long_quotations_and_shifted_items_are_leaks(spark):
     assert got == {0: 29, 1: 20}
 
 
+def test_leaks_are_found_with_every_third_word_replaced(spark):
+    item = words(0, 30).split()
+    texts = [" ".join("other" if n % 3 == k else w for n, w in enumerate(item)) for k in range(3)]
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id bigint, text string")
+    got = {r["doc_id"]: r["matched"] for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {0: 20, 1: 20, 2: 20}
+
+
 def test_mix_meets_targets(spark):
     rows = [(n, 40 + n % 50, ["a", "b", None][n % 3]) for n in range(3_000)] + [(5_000, 0, "empty")]
     docs = spark.createDataFrame(rows, "doc_id bigint, n bigint, source string")
