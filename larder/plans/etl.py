@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -251,7 +251,17 @@ def publish_tables(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 def table_scan(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Publish the four tables, then read each back whole and count its rows."""
-    return publish_tables(spark, data_dir, out_root)
+    root = out_root or new_work_dir(spark, "published")
+    publish_tables(spark, data_dir, root)
+    store = TableStore(spark, f"{root}/tables")
+    counts = []
+    for name in PUBLISHED_TABLES:
+        table = store.read(name)
+        # A count alone reads no column; the digest needs the values of all.
+        whole = table.observe(f"{name}_scan", F.bit_xor(F.xxhash64(*table.columns)).alias("digest"))
+        counts.append(whole.agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def table_replace_sink(spark: SparkSession, data_dir: str,

@@ -89,3 +89,14 @@ def test_repeated_requests_change_nothing_twice(spark, mode, expected):
     for _ in range(2):
         result = records.change_customer_info(store, changes, mode)
         assert sorted(r["name"] for r in result.collect()) == expected
+
+
+def test_table_scan_reads_every_column(spark, sf_small, tmp_path):
+    scan = etl.table_scan(spark, sf_small, str(tmp_path))
+    scans = [line for line in scan._jdf.queryExecution().sparkPlan().toString().split("\n") if "FileScan" in line]
+    store = TableStore(spark, f"{tmp_path}/tables")
+    assert len(scans) == len(etl.PUBLISHED_TABLES)
+    for name, line in zip(etl.PUBLISHED_TABLES, scans):
+        assert all(f"{column}#" in line for column in store.read(name).columns)
+    assert {r["table_name"]: r["row_count"] for r in scan.collect()} == {
+        name: store.read(name).count() for name in etl.PUBLISHED_TABLES}
