@@ -16,7 +16,7 @@ from larder.llm.shingles import mix
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 INVERSE = pow(BASE, -1, 1 << 64)
-TEXT_AT_ONCE = 12_000_000  # characters of text held as words at a time
+TEXT_AT_ONCE = 4_000_000  # characters of text held as words at a time
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = TEXT_AT_ONCE) -> Iterator[list[tuple]]:
