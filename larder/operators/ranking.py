@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import new_work_dir
+
 
 def count_distinct_by(df: DataFrame, key: str, value: str, name: str = "n") -> DataFrame:
     """Exact distinct non-NULL ``value`` count per non-NULL ``key``; a group can score 0."""
@@ -70,3 +72,22 @@ def top_groups_together(df: DataFrame, rankings: Mapping[str, tuple[str, str]],
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.select("ranking", "rank", "key", "n")
+
+
+def count_smaller(df: DataFrame, column: str) -> DataFrame:
+    """``column, smaller``: for each distinct value, how many rows of ``df`` have a smaller one.
+
+    Values are cut into ranges that are counted and ranked side by side; only the ranges' totals, one row
+    each, are summed in one task. Rows with equal values are counted before they are moved.
+    """
+    path = new_work_dir(df.sparkSession, "ranks")
+    (df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows")).repartitionByRange(column)
+     .withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    values = df.sparkSession.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (values.groupBy("_range").agg(F.sum("_rows").alias("_total"))
+               .select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")))
+    within = (Window.partitionBy("_range").orderBy(column)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return values.join(offsets, "_range").select(
+        column, (F.col("_offset") + F.coalesce(F.sum("_rows").over(within), F.lit(0))).alias("smaller"))
