@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.settling import order_versions
+
 SPEND = "decimal(28,2)"
+# Statistics come in whole deliveries, so there are few dates; each adds a comparison per order.
+MAX_SNAPSHOTS = 1000
 
 
 def recompute_stats(orders: DataFrame, customers: DataFrame,
@@ -62,3 +68,46 @@ def reconcile_stats(supplied: DataFrame, computed: DataFrame, customers: DataFra
               .otherwise("mismatch"))
     return out.select(key, "supplied_rows", "total_orders", "total_items", "total_spent",
                       status.alias("status"))
+
+
+def reconcile_snapshots(snapshots: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Compare dated statistics with the orders received before each date.
+
+    ``snapshots`` has ``customer_id, snapshot_at`` and the three measures. Orders are totalled once per customer and
+    stretch of time between two dates, so the house account's orders are added up in parts and meet a
+    snapshot as a few rows. An order's corrections add to items and spend, but it counts once. Raises
+    ``ValueError`` for more than ``MAX_SNAPSHOTS`` dates.
+    """
+    dates = [r[0] for r in snapshots.select("snapshot_at").distinct().orderBy("snapshot_at").limit(MAX_SNAPSHOTS + 1).collect()]
+    if len(dates) > MAX_SNAPSHOTS:
+        raise ValueError(f"more than {MAX_SNAPSHOTS} snapshot dates")
+    date_type = snapshots.schema["snapshot_at"].dataType
+    passed = lambda moment: reduce(lambda a, b: a + b, [
+        F.when(F.lit(d).cast(date_type) <= moment, 1).otherwise(0) for d in dates], F.lit(0))
+    dated = (order_versions(orders).where(F.col("customer_id").isNotNull())
+             .withColumn("stretch", passed(F.col("appeared_at"))))
+    per_order = dated.groupBy("customer_id", "order_id").agg(F.min("stretch").alias("stretch"))
+    parts = (dated.groupBy("customer_id", "stretch").agg(F.sum("items").alias("items"), F.sum("total").alias("total"))
+             .withColumn("orders", F.lit(0).cast("bigint"))
+             .unionByName(per_order.groupBy("customer_id", "stretch").agg(F.count(F.lit(1)).alias("orders")),
+                          allowMissingColumns=True)
+             .groupBy("customer_id", "stretch").agg(*[F.sum(c).alias(c) for c in ("orders", "items", "total")]))
+
+    measures = ["total_orders", "total_items", "total_spent"]
+    supplied = (snapshots.select("customer_id", "snapshot_at", *measures).distinct()
+                .groupBy("customer_id", "snapshot_at").agg(
+                    F.count(F.lit(1)).alias("supplied_rows"), *[F.max(m).alias(f"_{m}") for m in measures]))
+    known = customers.select("customer_id", F.lit(True).alias("_known"))
+    # Orders of the stretches up to a date came before it.
+    before = F.col("stretch") < passed(F.col("snapshot_at"))
+    add = lambda c, when: F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0))
+    compared = (supplied.join(known, "customer_id", "left").join(parts, "customer_id", "left")
+                .groupBy("customer_id", "snapshot_at", "supplied_rows", "_known", *[f"_{m}" for m in measures])
+                .agg(add("orders", before).alias("total_orders"), add("items", before).alias("total_items"),
+                     add("total", before).cast(SPEND).alias("total_spent"), add("orders", ~before).alias("later_orders")))
+    equal = reduce(lambda a, b: a & b, [F.coalesce(F.col(f"_{m}") == F.col(m), F.lit(False)) for m in measures])
+    status = (F.when(F.col("_known").isNull(), "unknown_customer").when(F.col("supplied_rows") > 1, "conflict")
+              .when(equal, "match").otherwise("mismatch"))
+    return compared.select("customer_id", "snapshot_at", "supplied_rows",
+                           *[F.when(F.col("_known"), F.col(c)).alias(c) for c in (*measures, "later_orders")],
+                           status.alias("status"))

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from larder import functions as fx
 from larder.operators.approx import approx_distinct_by, frequent_values
 from larder.operators.linkage import cluster
-from larder.operators.stats import reconcile_stats, recompute_stats
+from larder.operators.settling import settle
+from larder.operators.stats import SPEND, reconcile_snapshots, reconcile_stats, recompute_stats
 from larder.plans.etl import EtlRelations
 from larder.plans.report import orders_by_state
 from larder.schemas import COURSES, ORDER_COLUMNS
+from larder.session import new_work_dir
 from larder.sources import raw
+from larder.sources.table_store import TableStore
 
 # Dishes reported as frequent: a share of at least 5% of their course's non-NULL rows.
 FREQUENT_DISH_SHARE = 0.05
@@ -53,6 +56,44 @@ def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_customers(EtlRelations.from_dir(spark, data_dir).customers)
 
 
+def merge_customers(customers: DataFrame, merged_keys: DataFrame, orders: DataFrame) -> DataFrame:
+    """One record per cluster of ``merged_keys`` (``customer_id, cluster_id``), with all its members' orders.
+
+    Name, email and phone each come from the smallest member that has one. The address fields stay
+    together: all from the smallest member with an address, or the smallest of all.
+    """
+    filled = lambda c: F.coalesce(F.trim(F.col(c)) != "", F.lit(False))
+    smallest = lambda columns, when: F.min(F.when(when, F.struct("customer_id", *columns)))
+    address = ["address", "city", "state", "zip_code"]
+    contacts = ["name", "email", "phone_number"]
+    people = customers.join(merged_keys, "customer_id").groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("members"), *[smallest([c], filled(c)).alias(c) for c in contacts],
+        F.coalesce(smallest(address, filled("address")), smallest(address, F.lit(True))).alias("place"))
+    # Totals per customer first: the house account joins as one row.
+    bought = (orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("spend"))
+              .join(merged_keys, "customer_id").groupBy("cluster_id")
+              .agg(F.sum("orders").alias("orders"), F.sum("spend").alias("spend")))
+    return people.join(bought, "cluster_id", "left").select(
+        F.col("cluster_id").alias("customer_id"), "members", *[F.col(f"{c}.{c}").alias(c) for c in contacts],
+        *[F.col(f"place.{c}").alias(c) for c in address], F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("spend", F.lit(0)).cast(SPEND).alias("spend"))
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Merge customers that are probably one person. The map from every customer key to its merged key is
+    published as ``merged_keys``."""
+    store = TableStore(spark, out_root or new_work_dir(spark, "merged"))
+    relations = EtlRelations.from_dir(spark, data_dir).materialized(f"{store.root}/_work", ("customers",))
+    store.write(link_customers(relations.customers), "merged_keys")
+    return merge_customers(relations.customers, store.read("merged_keys"), settle(relations.orders_raw))
+
+
+def reconcile_stats_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each dated statistics delivery against the orders received before it."""
+    rel = EtlRelations.from_dir(spark, data_dir)
+    return reconcile_snapshots(raw.stats_snapshots(spark, data_dir), rel.orders_raw, rel.customers)
+
+
 def approx_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_by(orders_by_state(EtlRelations.from_dir(spark, data_dir)), "state",
                               "order_id")

@@ -8,6 +8,7 @@ PROFILES = "guest_profiles"
 PROFILE_DOCS = "profile_docs"
 ORDERS = "meal_orders"
 STATS = "guest_stats"
+SNAPSHOTS = "stats_snapshots"
 INFO_CHANGES = "info_changes"
 LOOKUP_REQUESTS = "lookup_requests"
 
@@ -43,6 +44,10 @@ def stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, STATS)
 
 
+def stats_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, SNAPSHOTS)
+
+
 def info_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, INFO_CHANGES)
 
