@@ -25,6 +25,8 @@ from larder.sources.raw import read_input
 SEEDS = ((0, 1, 4, 6, 9, 10), (0, 3, 5, 6, 7, 10), (0, 1, 2, 3, 8, 10),
          (0, 4, 7, 8, 9, 10), (0, 2, 3, 5, 9, 10), (0, 1, 6, 7, 8, 10))
 SPAN = 11
+# Shorter items are found by their first words, and only where they stand whole.
+SHORT = 5
 # A stretch of an item counts as quoted when so many of its words are equal.
 STRETCH, STRETCH_EQUAL = 13, 12
 MAX_BROADCAST_SEEDS = 2_000_000
@@ -41,36 +43,53 @@ def seeds(texts: DataFrame) -> DataFrame:
     # Shorter texts have a NULL sequence, which explodes to nothing. A filter instead would be
     # pushed down to the scan and hash every word twice.
     windows = texts.withColumn("at", F.explode(F.when(
-        F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))))
-    hashed = [F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + k) for k in kept])
-              for n, kept in enumerate(SEEDS)]
-    return windows.withColumn("seed", F.explode(F.array(*hashed)))
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
+        F.size("words") >= SHORT, F.sequence(F.lit(0), F.size("words") - SHORT))))
+    hashed = lambda n, kept: F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + k) for k in kept])
+    spaced = F.array(*[hashed(n, kept) for n, kept in enumerate(SEEDS)])
+    first = F.array(hashed(len(SEEDS), range(SHORT)))
+    return windows.withColumn("seed", F.explode(F.when(
+        F.col("at") <= F.size("words") - SPAN, F.concat(spaced, first)).otherwise(first)))
+
+
+def item_seeds(items: DataFrame) -> DataFrame:
+    """``item_id, item_at, length, seed``: what to look for in documents. Items as long as a spaced seed's
+    window have all of those seeds; shorter ones have their first words."""
+    short = F.size("words") < SPAN
+    wanted = F.when(short, F.col("at") == 0).otherwise(F.col("seed") != F.xxhash64(
+        F.lit(len(SEEDS)), *[F.get("words", F.col("at") + k) for k in range(SHORT)]))
+    return seeds(items).where(wanted).select(
+        "item_id", F.col("at").alias("item_at"), F.size("words").alias("length"), "seed").distinct()
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5,
+               max_broadcast: int = MAX_BROADCAST_SEEDS) -> DataFrame:
     """``doc_id, item_id, matched, share`` for each benchmark item found in each document.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. An item is found when
     ``min_share`` of its words, or ``STRETCH_EQUAL`` of any ``STRETCH`` in a row, stand in the document
     at one alignment; ``matched`` and ``share`` are those of the best alignment. With words
     replaced at random, fewer than one item in 1,000 is missed at 20% replaced, and one in 100 at 30%;
-    beyond that, no window may be left to find an item by, whatever ``min_share`` allows. Items of fewer words than
-    the window are never found: such short strings occur by chance. NULL texts count as empty;
-    equal items are found together.
+    beyond that, no window may be left to find an item by, whatever ``min_share`` allows. Items of 5 to 10 words are
+    found only where all their words stand in a row, and items of fewer words never: such short strings
+    occur by chance. NULL texts count as empty; equal items are found together. ``doc_id`` must be unique,
+    or a passage may be judged by another text with the same ID.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
     items = (benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-             .where(F.size("words") >= SPAN).dropDuplicates(["item_id", "words"]).checkpoint())
-    known = seeds(items).select("item_id", F.col("at").alias("item_at"), F.size("words").alias("length"),
-                                "seed").distinct().checkpoint()
-    if known.count() <= MAX_BROADCAST_SEEDS:
-        known = F.broadcast(known)
+             .where(F.size("words") >= SHORT).dropDuplicates(["item_id", "words"]).checkpoint())
+    known = item_seeds(items).checkpoint()
     read = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    start = F.col("at") - F.col("item_at")
-    hits = (seeds(read).join(known, "seed")
-            .select("doc_id", "item_id", "length", start.alias("start"),
-                    F.slice("words", F.greatest(start, F.lit(0)) + 1,
-                            F.col("length") + F.least(start, F.lit(0))).alias("passage"))
+    start = (F.col("at") - F.col("item_at")).alias("start")
+    if known.count() <= max_broadcast:
+        aligned = seeds(read).join(F.broadcast(known), "seed").select("doc_id", "words", "item_id", "length", start)
+    else:
+        # Only hashes are shuffled; the places found then meet their document once.
+        places = (seeds(read).select("doc_id", "at", "seed").join(known, "seed")
+                  .select("doc_id", "item_id", "length", start).distinct())
+        aligned = places.join(read, "doc_id")
+    hits = (aligned.select("doc_id", "item_id", "length", "start",
+                           F.slice("words", F.greatest("start", F.lit(0)) + 1,
+                                   F.col("length") + F.least("start", F.lit(0))).alias("passage"))
             # One row per alignment; all its windows cut out the same passage.
             .groupBy("doc_id", "item_id", "length", "start").agg(F.first("passage").alias("passage")))
     expected = F.slice("words", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("passage"))
@@ -82,7 +101,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     return (hits.join(items, "item_id").where(F.size("words") == F.col("length"))
             .select("doc_id", "item_id", "length", equal.alias("equal"))
             .withColumn("matched", number("equal")).withColumn("share", F.col("matched") / F.col("length"))
-            .where((F.col("share") >= min_share) | quoted)
+            .where(F.when(F.col("length") < SPAN, F.col("share") == 1)
+                   .otherwise((F.col("share") >= min_share) | quoted))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "matched")).alias("best"))
             .select("doc_id", "item_id", "best.matched", "best.share"))
 
