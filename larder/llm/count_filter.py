@@ -39,10 +39,9 @@ def _hashes(keys: np.ndarray, number: int) -> np.ndarray:
     return mix(keys + np.uint64(number * _STEP % (1 << 64)))
 
 
-def _place(hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
-    """Byte and bit, within its chunk, of one probe for each entry."""
-    at = (hashes + np.uint64(probe) * (hashes >> np.uint64(40))).astype(np.uint32) & np.uint32(CHUNK_BITS - 1)
-    return at >> np.uint32(3), np.left_shift(1, at & np.uint32(7)).astype(np.uint8)
+def _place(hashes: np.ndarray, probe: int) -> np.ndarray:
+    """The bit, within its chunk, that one probe of each entry looks at."""
+    return (hashes + np.uint64(probe) * (hashes >> np.uint64(40))).astype(np.uint32) & np.uint32(CHUNK_BITS - 1)
 
 
 def fill(counts: DataFrame, chunks: int) -> DataFrame:
@@ -51,7 +50,8 @@ def fill(counts: DataFrame, chunks: int) -> DataFrame:
     def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bits = None, None
         row = lambda: pa.RecordBatch.from_arrays(
-            [pa.array([current], pa.int32()), pa.array([bits.tobytes()], pa.binary())], ["chunk", "bits"])
+            [pa.array([current], pa.int32()),
+             pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["chunk", "bits"])
         for batch in batches:
             chunk, key, level = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             edges = np.flatnonzero(np.concatenate(([True], chunk[1:] != chunk[:-1], [True]))) if len(chunk) else [0]
@@ -59,12 +59,12 @@ def fill(counts: DataFrame, chunks: int) -> DataFrame:
                 if chunk[start] != current:
                     if current is not None:
                         yield row()
-                    current, bits = int(chunk[start]), np.zeros(CHUNK_BITS // 8, np.uint8)
+                    current, bits = int(chunk[start]), np.zeros(CHUNK_BITS, bool)
                 keys = key[start:end].view(np.uint64)
                 for number in range(1, int(level[start:end].max()) + 1):
                     entered = _hashes(keys[level[start:end] >= number], number)
                     for probe in range(PROBES):
-                        np.bitwise_or.at(bits, *_place(entered, probe))
+                        bits[_place(entered, probe)] = True
         if current is not None:
             yield row()
 
@@ -85,7 +85,7 @@ class CountFilter:
     @classmethod
     def collect(cls, counts: DataFrame, chunks: int) -> "CountFilter":
         """The whole filter on the driver, to be broadcast; ``chunks`` bounds its size in MB."""
-        return cls(chunks, fill(counts, chunks).toLocalIterator())
+        return cls(chunks, fill(counts, chunks).collect())
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """For each key, how many entries are found in a row; 0 for an absent key."""
@@ -99,8 +99,8 @@ class CountFilter:
             number += 1
             hashes, left = _hashes(keys[rows], number), start[rows]
             for probe in range(PROBES):  # a row leaves at its first missing bit
-                byte, bit = _place(hashes, probe)
-                has = np.flatnonzero(bits[left + byte] & bit)
+                at = _place(hashes, probe)
+                has = np.flatnonzero(bits[left + (at >> np.uint32(3))] >> (at & np.uint32(7)).astype(np.uint8) & 1)
                 if len(has) < len(rows):
                     rows, hashes, left = rows[has], hashes[has], left[has]
         return found

@@ -29,7 +29,7 @@ from larder.sources.raw import read_input
 SMOOTHING = 200.0
 MAX_BROADCAST = 256  # chunks of the filter, 1 MB each
 # Every worker has the exact counts of so many words, none longer than the limit.
-COMMON_WORDS, COMMON_LENGTH = 100_000, 40
+COMMON_WORDS, COMMON_LENGTH = 300_000, 40
 END = b""  # the token after the last word of a text
 
 
