@@ -15,26 +15,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.session import ensure_rdd_checkpoint_dir
+from larder.session import ensure_rdd_checkpoint_dir, written
 
 
 def star_edges(df: DataFrame, node: str, link_key: Column) -> DataFrame:
     """Edges ``(src, dst)`` from every row with a non-NULL ``link_key`` to the smallest
-    ``node`` sharing that key. Both steps are shuffles on the key: an aggregation, which
-    combines map-side, and an inner join, which skew handling may split."""
+    ``node`` sharing that key. The smallest nodes are found by an aggregation, which combines inside each
+    task, and written first, so that the rows of a common key are split over many tasks."""
     keyed = df.select(F.col(node).alias("src"), link_key.alias("_link")).where(
         F.col("_link").isNotNull())
-    roots = keyed.groupBy("_link").agg(F.min("src").alias("dst"))
+    roots = written(keyed.groupBy("_link").agg(F.min("src").alias("dst")), "link-roots")
     return (keyed.join(roots, "_link", "inner").where(F.col("src") != F.col("dst"))
             .select("src", "dst"))
 
 
-def _with_smallest(pairs: DataFrame) -> DataFrame:
+def with_smallest(pairs: DataFrame) -> DataFrame:
     """``pairs`` of ``node, neighbour`` with the node's smallest neighbour added as ``low``.
 
-    An aggregation and a join rather than a window: the aggregation combines inside each
-    task, and skew handling may split the join, so a hub node does not fill one task."""
-    lows = pairs.groupBy("node").agg(F.min("neighbour").alias("low"))
+    An aggregation and a join rather than a window: the aggregation combines inside each task, and with
+    its result written first the join can be split, so a hub node does not fill one task."""
+    lows = written(pairs.groupBy("node").agg(F.min("neighbour").alias("low")), "smallest-neighbours")
     return pairs.join(lows, "node")
 
 
@@ -63,10 +63,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
         before = state
         both = down.unionByName(down.select(F.col("neighbour").alias("node"),
                                             F.col("node").alias("neighbour")))
-        larger = (_with_smallest(both).where(F.col("neighbour") > F.col("node"))
+        larger = (with_smallest(both).where(F.col("neighbour") > F.col("node"))
                   .select(F.col("neighbour").alias("node"),
                           F.least("low", "node").alias("neighbour")).distinct())
-        smaller = _with_smallest(larger)
+        smaller = with_smallest(larger)
         down = (smaller.select("node", F.col("low").alias("neighbour"))
                 .unionByName(smaller.where(F.col("neighbour") != F.col("low"))
                              .select(F.col("neighbour").alias("node"),

@@ -20,7 +20,7 @@ from larder.operators.dedup import distinct_rows
 from larder.plans import customers as customer_plans
 from larder.schemas import (CARD_COLUMNS, CONTACT_COLUMNS, ORDER_COLUMNS, STATS_COLUMNS,
                             STATS_MEASURES, WIDE_COLUMNS)
-from larder.session import new_work_dir, run_concurrently
+from larder.session import new_work_dir, run_concurrently, written
 from larder.sources import raw
 from larder.sources.table_store import TableStore
 
@@ -36,18 +36,6 @@ def dedup_stats(stats: DataFrame) -> DataFrame:
     return distinct_rows(stats, STATS_COLUMNS)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to a new folder below the checkpoint root, and read back.
-
-    Spark splits a hot key only in a join whose two sides both come straight from a shuffle.
-    A customer-level relation is itself a join on the customer key, so it is written before
-    orders join it; the house account's orders then spread over many tasks.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class EtlRelations:
     """The ETL's relations over the raw inputs. An input is opened, and a relation built, on

@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from larder.operators.ranking import count_smaller
 from larder.operators.settling import settle
 from larder.operators.stats import SPEND
-from larder.plans.etl import EtlRelations, written
+from larder.plans.etl import EtlRelations
 from larder.schemas import COURSES, ORDER_COLUMNS
-from larder.session import run_concurrently
+from larder.session import run_concurrently, written
 from larder.sources import raw
 
 SCORES = 5  # customers are scored from 1 to this

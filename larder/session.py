@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -76,6 +76,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder below the checkpoint root, and read back.
+
+    Spark splits a hot key only in a join whose two sides both come straight from a shuffle. A side that
+    is itself a join or an aggregation on that key is therefore written first; the hot key's rows on
+    the other side then spread over many tasks.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: it writes below the shared checkpoint root."""
     root = checkpoint_root(spark)
