@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import shingles
 from larder.operators.linkage import connected_components
-from larder.session import new_work_dir
+from larder.session import new_work_dir, written
 from larder.sources.raw import read_input
 
 SHINGLE = 5
@@ -189,11 +189,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     sketched = spark.read.parquet(path)
     filled = sketched.where("n_shingles > 0")
     # Copies are combined inside each task before the shuffle.
-    copies = filled.groupBy("digest").agg(F.min("doc_id").alias("node"))
+    copies = written(filled.groupBy("digest").agg(F.min("doc_id").alias("node")), "copies")
     distinct = (filled.join(copies, (filled["digest"] == copies["digest"]) & (filled["doc_id"] == copies["node"]))
                 .select("node", "n_shingles", "bands", "sketch").dropDuplicates(["node"]))
     banded = distinct.select("node", F.explode("bands").alias("band"))
-    lowest = banded.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
+    lowest = written(banded.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n"))
+                     .where("n > 1"), "bands")
     shared = (banded.join(lowest, "band").where("node <> low")
               .select(F.col("node").alias("src"), F.col("low").alias("dst")).distinct().checkpoint())
     touched = shared.select(F.col("src").alias("node")).union(shared.select("dst")).distinct()
@@ -214,6 +215,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, that with the smallest ID."""
+    """``docs`` with one document of each near-duplicate group, that with the smallest ID. Rows that
+    repeat an ID stay or go together, and rows without an ID stay."""
     others = near_duplicate_groups(docs, percent=percent).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

@@ -68,17 +68,18 @@ def _scan_all(texts: pd.Series) -> pd.Series:
 
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column,
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS, key: str = "doc_id") -> DataFrame:
     """``doc_id, findings`` for every row of ``docs`` (``doc_id, text``).
 
     Each finding has ``start, end, rank, kind, value`` (a hash), ``varied``, and from the whole
     corpus ``owners`` and ``repositories`` holding the same value, and ``live``: a varied value
     of fewer than ``example_owners`` owners. A NULL owner or repository counts as one of its
     own. NULL and empty texts have no findings. Rows that share a ``doc_id`` come back as one.
+    ``key`` may name another column to take for the ID.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "secret-candidates")
-    docs.select("doc_id", owner.cast("string").alias("owner"), repository.cast("string").alias("repository"),
+    docs.select(F.col(key).alias("doc_id"), owner.cast("string").alias("owner"), repository.cast("string").alias("repository"),
                 F.pandas_udf(_scan_all, FINDINGS)("text").alias("found")).write.parquet(path)
     scanned = spark.read.parquet(path)
     each = scanned.select("doc_id", "owner", "repository", F.explode("found").alias("f"))
@@ -119,7 +120,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_live(docs: DataFrame, owner: Column, repository: Column, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every live-looking finding in ``text`` replaced by ``mask``; no row is lost."""
+    """``docs`` with every live-looking finding in ``text`` replaced by ``mask``; no row is lost.
+
+    Findings belong to an ID and its text, so different texts under one ID, or without any, keep to their own.
+    """
+    docs = docs.withColumn("_text_of", F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string")))
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -135,12 +140,12 @@ def redact_live(docs: DataFrame, owner: Column, repository: Column, mask: str =
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    live = (find_secrets(docs, owner, repository)
+    live = (find_secrets(docs, owner, repository, key="_text_of")
             .select(F.col("doc_id").alias("_found_in"), F.transform(
                 F.filter("findings", lambda f: f["live"]),
                 lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"))).alias("_live"))
             .where(F.size("_live") > 0))
-    joined = docs.join(live, docs["doc_id"] == F.col("_found_in"), "left")
+    joined = docs.join(live, docs["_text_of"] == F.col("_found_in"), "left")
     # Only rows with something to hide go through Python.
     text = F.when(F.col("_live").isNull(), F.col("text")).otherwise(redact("text", "_live"))
-    return joined.withColumn("text", text).drop("_found_in", "_live")
+    return joined.withColumn("text", text).drop("_found_in", "_live", "_text_of")

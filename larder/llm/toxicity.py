@@ -49,6 +49,9 @@ _FOLD = {ord(a): b for a, b in zip(LOOKALIKES, LOOKALIKE_LATIN)}
 _FOLD |= {ord(a): b for a, b in DIGITS.items()}
 _FOLD = {k: DIGITS["l"] if v == "l" else v for k, v in _FOLD.items()}
 _FOLD |= {mark: None for mark in range(0x300, 0x370)}
+_FOLD[ord("ı")] = "i"
+# Characters that show nothing: soft hyphen, zero-width blanks and joiners, byte-order mark.
+_FOLD |= dict.fromkeys((0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF))
 _SIGN = re.compile(r"[$@](?=[^\W_])")
 _WORD = re.compile(r"[^\W_]+")
 
@@ -80,10 +83,11 @@ class Lexicon:
 
 
 def fold(text: str) -> str:
-    """Lower case without accents, look-alike letters, or digits and signs used as letters."""
-    text = text.lower()
+    """Lower case without accents, look-alike letters, invisible characters, or digits and signs used
+    as letters."""
     if not text.isascii():
-        text = unicodedata.normalize("NFKD", text)
+        text = unicodedata.normalize("NFKD", text)  # first, since styled capitals have no lower case
+    text = text.lower()
     if "$" in text or "@" in text:
         text = _SIGN.sub(lambda m: SIGNS[m[0]], text)
     return text.translate(_FOLD)
@@ -93,7 +97,8 @@ def weigh(text: str | None, lexicon: Lexicon) -> tuple[int, float, int]:
     """Hits, their total weight, and the number of words of one text."""
     if not text or not lexicon.terms:
         return 0, 0.0, len((text or "").split())
-    folded = fold(text)
+    words = text.split()
+    folded = fold(" ".join(words))
     hits, excused = [], []
     for end, (length, weight) in lexicon.automaton().iter(folded):
         start, after = end - length + 1, end + 1
@@ -101,11 +106,11 @@ def weigh(text: str | None, lexicon: Lexicon) -> tuple[int, float, int]:
             continue
         if weight is not None:
             hits.append((start, after, weight))
-        elif not folded[after:after + 1].isalnum():
+        elif not folded[after:after + 1].removeprefix("s").isalnum() and not folded[after + 1:after + 2].isalnum():
             excused.append((start, after))
     if excused:
         hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b in excused)]
-    return len(hits), sum(h[2] for h in hits), len(text.split())
+    return len(hits), sum(h[2] for h in hits), len(words)
 
 
 def _features(weight: np.ndarray, words: np.ndarray) -> np.ndarray:

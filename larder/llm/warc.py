@@ -228,6 +228,6 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = write_archives(pages, new_work_dir(spark, "warc"), train_dictionary(pages))
     page = lambda column: F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).cast("bigint")
     return read_archives(archives, with_payload=False).select(
-        F.when(F.col("error").isNull(), page("record_id")).otherwise(F.raise_error("error")).alias("page_id"),
+        F.when(F.col("error").isNull(), page("record_id")).otherwise(F.raise_error(F.col("error"))).alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
