@@ -39,10 +39,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add how many words of each document the mix takes, and leave out those it takes none of.
-    Columns that already have a name of the mix are replaced."""
+    Columns that already have a name of the mix are replaced. Rows that repeat an ID share its words."""
     mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.col("source"))
     old = [c for c in docs.columns if c in mixed.columns and c != "doc_id"]
-    return docs.drop(*old).join(mixed.where("taken > 0"), "doc_id")
+    return docs.drop(*old).join(mixed.where("taken > 0").dropDuplicates(["doc_id"]), "doc_id")
 
 
 STAGES = [
