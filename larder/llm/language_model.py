@@ -44,7 +44,7 @@ class _Slice:
             tokens.append(END)
             lengths.append(len(own) + 1)
         self.row = np.repeat(np.arange(len(texts)), lengths)
-        self.codes, self.distinct, self.hashes = ngrams.number_words(tokens)
+        self.codes, self.distinct, self.hashes = ngrams.number_words(tokens, by_hash=True)
         self.pairs = ngrams.Fingerprints(self.hashes[self.codes]).of_length(2)
 
 

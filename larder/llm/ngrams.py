@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 
@@ -38,11 +39,20 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def number_words(words: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """A number for each word, the distinct words in the order of their numbers, and their hashes."""
-    coded = pa.array(words, pa.large_binary()).dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    return coded.indices.to_numpy(zero_copy_only=False), distinct, word_hashes(distinct)
+def number_words(words: list[bytes], by_hash: bool = False) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """A number for each word, the distinct words in the order of their numbers, and their hashes.
+
+    Words are told apart by their bytes, or in half the time ``by_hash``: 64 bits, which mix up two of a
+    million words once in 40 million times.
+    """
+    if by_hash:
+        codes, hashes = pd.factorize(word_hashes(words))
+    else:
+        codes = pa.array(words, pa.large_binary()).dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    first = np.zeros(int(codes.max(initial=-1)) + 1, np.int64)
+    first[codes[::-1]] = np.arange(len(words))[::-1]
+    distinct = [words[at] for at in first]
+    return codes, distinct, hashes if by_hash else word_hashes(distinct)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
