@@ -29,12 +29,13 @@ def star_edges(df: DataFrame, node: str, link_key: Column) -> DataFrame:
             .select("src", "dst"))
 
 
-def with_smallest(pairs: DataFrame) -> DataFrame:
+def _with_smallest(pairs: DataFrame) -> DataFrame:
     """``pairs`` of ``node, neighbour`` with the node's smallest neighbour added as ``low``.
 
-    An aggregation and a join rather than a window: the aggregation combines inside each task, and with
-    its result written first the join can be split, so a hub node does not fill one task."""
-    lows = written(pairs.groupBy("node").agg(F.min("neighbour").alias("low")), "smallest-neighbours")
+    An aggregation and a join rather than a window: the aggregation combines inside each task, and its
+    result is often small enough to be broadcast. Otherwise a hub's edges, two numbers each, meet in
+    one task; writing the result first would split them, but costs more per round than it saves."""
+    lows = pairs.groupBy("node").agg(F.min("neighbour").alias("low"))
     return pairs.join(lows, "node")
 
 
@@ -63,10 +64,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
         before = state
         both = down.unionByName(down.select(F.col("neighbour").alias("node"),
                                             F.col("node").alias("neighbour")))
-        larger = (with_smallest(both).where(F.col("neighbour") > F.col("node"))
+        larger = (_with_smallest(both).where(F.col("neighbour") > F.col("node"))
                   .select(F.col("neighbour").alias("node"),
                           F.least("low", "node").alias("neighbour")).distinct())
-        smaller = with_smallest(larger)
+        smaller = _with_smallest(larger)
         down = (smaller.select("node", F.col("low").alias("neighbour"))
                 .unionByName(smaller.where(F.col("neighbour") != F.col("low"))
                              .select(F.col("neighbour").alias("node"),

@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators.linkage import star_edges, with_smallest
+from larder.operators.linkage import star_edges
 from larder.plans import audits, etl, records, report
 from larder.plans.etl import EtlRelations
 from larder.schemas import CONTACT_COLUMNS, INFO_COLUMNS
@@ -50,14 +50,10 @@ def test_the_house_account_is_split_over_tasks(spark, sf_medium, skew_settings,
 
 
 def test_a_common_link_key_is_split_over_tasks(spark, skew_settings):
-    # A third of the rows share one key, and one node has as many neighbours.
+    # A third of the rows share one key.
     people = spark.range(60_000).repartition(16).withColumn(
         "key", F.when(F.col("id") % 3 == 0, "common").otherwise(F.col("id").cast("string")))
-    edges = star_edges(people, "id", F.col("key"))
-    assert "skew=true" in _final_plan(edges)
-    pairs = edges.select(F.col("dst").alias("node"), F.col("src").alias("neighbour")).unionByName(
-        people.select(F.col("id").alias("node"), (F.col("id") + 1).alias("neighbour")))
-    assert "skew=true" in _final_plan(with_smallest(pairs))
+    assert "skew=true" in _final_plan(star_edges(people, "id", F.col("key")))
 
 
 def test_jobs_open_only_the_inputs_they_read(spark, sf_small, tmp_path):
