@@ -74,8 +74,8 @@ def merge_customers(customers: DataFrame, merged_keys: DataFrame, orders: DataFr
               .join(merged_keys, "customer_id").groupBy("cluster_id")
               .agg(F.sum("orders").alias("orders"), F.sum("spend").alias("spend")))
     return people.join(bought, "cluster_id", "left").select(
-        F.col("cluster_id").alias("customer_id"), "members", *[F.col(f"{c}.{c}").alias(c) for c in contacts],
-        *[F.col(f"place.{c}").alias(c) for c in address], F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.col("cluster_id").alias("customer_id"), "members", *[F.col(f"{c}.{c}").alias(c) for c in ("name", "phone_number")],
+        *[F.col(f"place.{c}").alias(c) for c in address], "email.email", F.coalesce("orders", F.lit(0)).alias("orders"),
         F.coalesce("spend", F.lit(0)).cast(SPEND).alias("spend"))
 
 

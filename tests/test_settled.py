@@ -114,7 +114,7 @@ def test_merged_customers_keep_the_best_fields(spark):
     keys = spark.createDataFrame([(3, 3), (5, 3), (8, 8)], "customer_id bigint, cluster_id bigint")
     bought = spark.createDataFrame([(1, 5, 1, *NONE, Decimal(7)), (2, 3, 1, *NONE, None), (3, 99, 1, *NONE, Decimal(1))], ORDERS_SCHEMA)
     assert sorted(rows(insights.merge_customers(people, keys, bought))) == [
-        (3, 2, "Ann", "a@b.co", "1", "1 Main", None, "NY", None, 2, 7), (8, 1, None, None, None, "", "z", None, None, 0, 0)]
+        (3, 2, "Ann", "1", "1 Main", None, "NY", None, "a@b.co", 2, 7), (8, 1, None, None, "", "z", None, None, None, 0, 0)]
 
 
 def test_merging_accounts_for_every_customer_and_order(spark, sf_small):
