@@ -2,11 +2,12 @@
 
 Such a tokenizer first cuts a text into pre-tokens (words with their leading blank, numbers,
 punctuation) and then splits each pre-token on its own, so a text's token count is the sum over
-its pre-tokens. Each distinct pre-token of the corpus is split once and only its number of
-pieces is kept; documents then look their pre-tokens up. No token ids are ever stored.
+its pre-tokens. Each text is cut once, and how often it has each of its pre-tokens is written down.
+Each distinct pre-token of the corpus is split once and only its number of pieces is kept. The two
+are joined, and pieces times frequency add up to the count. No token ids are ever stored.
 
-The lookup is a join on the pre-token, where a few very common ones make up most of the rows.
-Those are sent to every task (a table of bounded size), so only rare pre-tokens are shuffled.
+A few very common pre-tokens make up most of the rows of that join. Those are sent to every task (a
+table of bounded size), so only rare pre-tokens are shuffled.
 """
 
 from __future__ import annotations
@@ -15,15 +16,18 @@ import json
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.session import ensure_rdd_checkpoint_dir, new_work_dir
+from larder.session import ensure_rdd_checkpoint_dir, new_work_dir, written
 from larder.sources.raw import read_input
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+TEXTS_AT_ONCE = 1000  # texts whose pre-tokens are counted together
 
 # Unicode white space, which \s does not cover in Java, and the byte-level pre-token pattern.
 BLANK = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -49,6 +53,34 @@ def pre_tokens(text: Column, specials: list[str]) -> Column:
     return F.flatten(F.transform(F.split(text, pattern), extract))
 
 
+def count_pre_tokens(docs: DataFrame, specials: list[str]) -> DataFrame:
+    """``doc_id, token, n, n_bytes``: how often each text of ``docs`` (``doc_id, text``) has each pre-token.
+
+    One more row for each text has no ``token``. It holds the text's bytes and its number of special strings.
+    """
+    text = F.coalesce("text", F.lit(""))
+    special = F.regexp_count(text, F.lit("|".join("\\Q" + s + "\\E" for s in specials))) if specials else F.lit(0)
+    cut = docs.select("doc_id", special.cast("bigint").alias("special"), F.octet_length(text).cast("bigint").alias("n_bytes"),
+                      pre_tokens(text, specials).alias("tokens"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "token", "n", "n_bytes"]
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, special, n_bytes, tokens = batch.slice(start, TEXTS_AT_ONCE).columns
+                yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.string()), special, n_bytes], names)
+                found = tokens.flatten().dictionary_encode()
+                distinct = max(len(found.dictionary), 1)
+                pairs, n = np.unique(pc.list_parent_indices(tokens).to_numpy() * distinct + found.indices.to_numpy(),
+                                     return_counts=True)
+                row, token = np.divmod(pairs, distinct)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(row)), found.dictionary.take(pa.array(token)), pa.array(n),
+                     pa.array(np.zeros(len(n), np.int64))], names)
+
+    return cut.mapInArrow(count, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token string, n bigint, n_bytes bigint")
+
+
 def count_pieces(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """``tokens`` (``token, n``) with the number of ``pieces`` the vocabulary splits each into."""
 
@@ -74,26 +106,21 @@ def count_tokens(docs: DataFrame, vocabulary: str, common: int = 100_000) -> Dat
     spark = docs.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     specials = special_strings(vocabulary)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    tokens = texts.select("doc_id", F.explode(pre_tokens(F.col("text"), specials)).alias("token"))
-
-    path = new_work_dir(spark, "pre-tokens")
-    count_pieces(tokens.groupBy("token").agg(F.count("*").alias("n")), vocabulary).write.parquet(path)
-    pieces = spark.read.parquet(path)
+    found = written(count_pre_tokens(docs, specials), "pre-tokens")
+    tokens = found.where("token is not null").select("doc_id", "token", "n")
+    pieces = written(count_pieces(tokens.groupBy("token").agg(F.sum("n").alias("n")), vocabulary), "pieces")
     # Long pre-tokens stay out of the broadcast table, which bounds its size in bytes too.
     frequent = (pieces.where(F.length("token") <= 40).orderBy(F.desc("n"), "token").limit(common)
                 .select("token", "pieces").checkpoint())
+    pieces = pieces.select("token", "pieces")
 
     counted = tokens.join(F.broadcast(frequent), "token")
     # The filter on frequent pre-tokens comes before the shuffle that this join needs.
     rest = tokens.join(F.broadcast(frequent), "token", "left_anti").join(pieces, "token")
-    special = (F.regexp_count("text", F.lit("|".join("\\Q" + s + "\\E" for s in specials)))
-               if specials else F.lit(0))
-    parts = texts.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"),
-                         special.cast("bigint").alias("n"))
-    for found in (counted, rest):
-        parts = parts.unionByName(found.select("doc_id", F.lit(0).cast("bigint").alias("n_bytes"),
-                                               F.col("pieces").cast("bigint").alias("n")))
+    parts = found.where("token is null").select("doc_id", "n_bytes", "n")
+    for part in (counted, rest):
+        parts = parts.unionByName(part.select("doc_id", F.lit(0).cast("bigint").alias("n_bytes"),
+                                              (F.col("n") * F.col("pieces")).alias("n")))
     return parts.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
 
 
