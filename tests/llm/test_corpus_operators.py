@@ -105,6 +105,20 @@ def test_search_makes_up_for_a_coarse_graph(spark):
     assert recall([(r["query_id"], r["node"]) for r in near.collect()], vectors.astype(float)) >= 0.9
 
 
+def test_search_over_several_graphs_moves_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GRAPH_SIZE", 1_000)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 25)
+    vectors = np.random.default_rng(4).standard_normal((3_000, 32)).astype(np.float32)
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("search", "search")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 50 == 0).collect()
+    assert len(jobs.getJobIdsForGroup("search")) < 60  # however far the queries have to walk
+    spark.sparkContext.setJobGroup("", "")
+    assert len(found) == 600
+    assert recall([(r["query_id"], r["vec_id"]) for r in found], vectors.astype(float)) >= 0.95
+
+
 def test_one_huge_vector_leaves_the_others_their_neighbours(spark):
     vectors = np.random.default_rng(3).standard_normal((6_000, 32)).astype(np.float32)
     vectors[7, 3] = 1e9  # made-up damage
