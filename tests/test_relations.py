@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.operators.linkage import star_edges
 from larder.plans import audits, etl, records, report
 from larder.plans.etl import EtlRelations
-from larder.schemas import CONTACT_COLUMNS, INFO_COLUMNS
+from larder.schemas import CONTACT_COLUMNS, DEMOGRAPHIC_FIELDS, INFO_COLUMNS, ORDERS_SCHEMA, STATS_SCHEMA
 from larder.session import new_work_dir
 from larder.sources.table_store import TableStore
 from tests.conftest import rows
@@ -108,3 +108,29 @@ def test_table_scan_reads_every_column(spark, sf_small, tmp_path):
         assert all(f"{column}#" in line for column in store.read(name).columns)
     assert {r["table_name"]: r["row_count"] for r in scan.collect()} == {
         name: store.read(name).count() for name in etl.PUBLISHED_TABLES}
+
+
+def _write_inputs(spark, folder, customers: int, orders: list[tuple[int, int | None]]) -> str:
+    """Made-up customers 0 to ``customers`` - 1 without statistics, and orders (``order_id, customer_id``)."""
+    fields = ", ".join(f"cast(id as string) as {c}" for c in DEMOGRAPHIC_FIELDS)
+    tables = {
+        "guest_profiles": spark.range(customers).selectExpr(*fields.split(", "), "'a' as src_file", "id as src_pos"),
+        "guest_stats": spark.createDataFrame([], STATS_SCHEMA),
+        "meal_orders": spark.createDataFrame([(o, c, 1, None, None, "Soup", None, None) for o, c in orders],
+                                             ORDERS_SCHEMA),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_requests_for_one_customer_join_its_orders_once(spark, tmp_path, monkeypatch):
+    data = _write_inputs(spark, tmp_path, 3, [(10, 0), (11, 0), (12, 1)])
+    spark.createDataFrame([(n, "orders", 0) for n in range(50)] + [(50, "orders", 2), (51, "orders", None), (52, "orders", 9)],
+                          "request_id bigint, topic string, customer_id bigint").write.parquet(f"{data}/lookup_requests.parquet")
+    joined = []
+    with_orders = EtlRelations.with_orders
+    monkeypatch.setattr(EtlRelations, "with_orders", lambda self, rows: joined.append(rows) or with_orders(self, rows))
+    got = sorted((r["request_id"], r["order_id"]) for r in records.lookup_orders(spark, data).collect())
+    assert got == [(n, o) for n in range(50) for o in (10, 11)] + [(50, None)]
+    assert joined[0].count() == 2
