@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from larder import functions as fx
 from larder.operators import audits
-from larder.plans.etl import EtlRelations
+from larder.plans.etl import EtlRelations, dedup_orders
 from larder.schemas import DEMOGRAPHIC_FIELDS, ORDER_COLUMNS, STATS_COLUMNS
-from larder.session import new_work_dir, run_concurrently
+from larder.session import new_work_dir, run_concurrently, written
 from larder.sources import raw
 from larder.sources.csv_files import read_csv_as_text, write_csv
 
@@ -129,10 +129,16 @@ def review_csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def orphan_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders whose customer key is NULL or names no cleaned customer."""
+    """Distinct orders whose customer key is NULL or names no cleaned customer.
+
+    The unknown keys are found first and written, so that only their orders are shuffled.
+    """
     rel = EtlRelations.from_dir(spark, data_dir)
-    return rel.orders.join(rel.customers.select("customer_id"), "customer_id", "left_anti") \
-        .select(*ORDER_COLUMNS)
+    unknown = written(rel.order_keys.join(rel.customers.select("customer_id"), "customer_id", "left_anti"),
+                      "unknown-customers")
+    orders = rel.orders_raw.select(*ORDER_COLUMNS)
+    orphans = orders.join(unknown, "customer_id", "left_semi").select(*ORDER_COLUMNS)
+    return dedup_orders(orphans.unionByName(orders.where(F.col("customer_id").isNull())))
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,3 +134,15 @@ def test_requests_for_one_customer_join_its_orders_once(spark, tmp_path, monkeyp
     got = sorted((r["request_id"], r["order_id"]) for r in records.lookup_orders(spark, data).collect())
     assert got == [(n, o) for n in range(50) for o in (10, 11)] + [(50, None)]
     assert joined[0].count() == 2
+
+
+def test_orders_of_known_customers_stay_where_they_are(spark, tmp_path):
+    data = _write_inputs(spark, tmp_path, 5_000, [(n, n) for n in range(5_000)] + [(7_000, 6_000)] * 2 + [(7_001, None)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    try:
+        orphans = audits.orphan_orders_audit(spark, data)
+        assert sorted(r["order_id"] for r in orphans.collect()) == [7_000, 7_001]
+        assert "SortMergeJoin" not in orphans._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
