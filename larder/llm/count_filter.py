@@ -44,8 +44,9 @@ def _place(hashes: np.ndarray, probe: int) -> np.ndarray:
     return (hashes + np.uint64(probe) * (hashes >> np.uint64(40))).astype(np.uint32) & np.uint32(CHUNK_BITS - 1)
 
 
-def fill(counts: DataFrame, chunks: int) -> DataFrame:
-    """``chunk, bits`` for ``counts`` (``key`` bigint, ``n`` bigint of 1 or more)."""
+def fill(counts: DataFrame, chunks: int, part: range | None = None) -> DataFrame:
+    """``chunk, bits`` for ``counts`` (``key`` bigint, ``n`` bigint of 1 or more), or for a ``part`` of the chunks."""
+    part = part or range(chunks)
 
     def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bits = None, None
@@ -69,28 +70,35 @@ def fill(counts: DataFrame, chunks: int) -> DataFrame:
             yield row()
 
     return (counts.select(chunk_of(F.col("key"), chunks).alias("chunk"), "key", levels(F.col("n")).alias("level"))
-            .repartition("chunk").sortWithinPartitions("chunk")
+            .where(F.col("chunk").between(part[0], part[-1])).repartition("chunk").sortWithinPartitions("chunk")
             .mapInArrow(chunk_rows, "chunk int, bits binary"))
 
 
 class CountFilter:
-    """Chunks of a filter, ready to be asked."""
+    """Chunks of a filter, ready to be asked: all, or those of ``part``."""
 
-    def __init__(self, chunks: int, filled: Iterable[tuple[int, bytes]]):
-        self.chunks = chunks
-        self.bits = np.zeros((chunks, CHUNK_BITS // 8), np.uint8)
+    def __init__(self, chunks: int, filled: Iterable[tuple[int, bytes]], part: range | None = None):
+        self.chunks, self.part = chunks, part or range(chunks)
+        self.bits = np.zeros((len(self.part), CHUNK_BITS // 8), np.uint8)
         for chunk, bits in filled:
-            self.bits[chunk] = np.frombuffer(bits, np.uint8)
+            self.bits[chunk - self.part[0]] = np.frombuffer(bits, np.uint8)
 
     @classmethod
-    def collect(cls, counts: DataFrame, chunks: int) -> "CountFilter":
-        """The whole filter on the driver, to be broadcast; ``chunks`` bounds its size in MB."""
-        return cls(chunks, fill(counts, chunks).collect())
+    def collect(cls, counts: DataFrame, chunks: int, part: range | None = None) -> "CountFilter":
+        """The filter, or a ``part`` of its chunks, on the driver, to be broadcast; each chunk takes 1 MB."""
+        return cls(chunks, fill(counts, chunks, part).collect(), part)
+
+    def _chunk(self, keys: np.ndarray) -> np.ndarray:
+        return (((keys >> np.uint64(32)) * np.uint64(self.chunks)) >> np.uint64(32)).astype(np.int64)
+
+    def covers(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys belong to the chunks held here; only these can be asked for."""
+        chunk = self._chunk(keys)
+        return (chunk >= self.part[0]) & (chunk <= self.part[-1])
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """For each key, how many entries are found in a row; 0 for an absent key."""
-        start = ((keys >> np.uint64(32)) * np.uint64(self.chunks)) >> np.uint64(32)
-        start = start.astype(np.int64) * self.bits.shape[1]
+        start = (self._chunk(keys) - self.part[0]) * self.bits.shape[1]
         bits = self.bits.ravel()
         found = np.zeros(len(keys), np.int8)
         rows, number = np.arange(len(keys)), 0
