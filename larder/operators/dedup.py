@@ -1,6 +1,6 @@
 """Duplicate elimination.
 
-Both operators are aggregations, so Spark combines repeats inside each map task before the
+The operators on duplicates are aggregations, so Spark combines repeats inside each map task before the
 shuffle: a record repeated across a third of the input reaches the reducers as one row per
 task, not as a hot partition.
 """
@@ -13,6 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# An aggregation holds each distinct row of its task, and a task that reads columnar files gets millions.
+ROWS_PER_TASK = 100_000
+# Up to so many tasks Spark deals rows straight to files; beyond, it sorts them in memory first.
+UNSORTED_TASKS, MOST_ROWS_PER_TASK = 200, 2_000_000
+
+
+def deal(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt by ``columns`` over so many tasks that none has to hold
+    more than ``MOST_ROWS_PER_TASK``, however large the table is. For rows that seldom repeat in ``columns``."""
+    tasks = max(min(1 + rows // ROWS_PER_TASK, UNSORTED_TASKS), 1 + rows // MOST_ROWS_PER_TASK)
+    return df.repartition(tasks, *columns)
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct combinations of ``columns`` (all by default); NULL equals NULL."""
     cols = list(columns) if columns else df.columns

@@ -71,6 +71,11 @@ class EtlRelations:
     def orders(self) -> DataFrame:
         return dedup_orders(self.orders_raw)
 
+    @cached_property
+    def order_rows(self) -> int:
+        """The number of raw order rows."""
+        return self.orders_raw.count()
+
     @cached_property
     def order_keys(self) -> DataFrame:
         """Distinct non-NULL customer keys of the orders.

@@ -181,7 +181,7 @@ def report_rows(view: DataFrame, info: DataFrame, k: int = TOP_K) -> DataFrame:
                                             F.lit(1).cast("long").alias("rank"),
                                             F.lit(None).cast("string").alias("label"),
                                             F.col("avg_spent").alias("value"))
-    text = top_groups_together(view, TEXT_RANKINGS, k, REVERSED_RANKINGS).select(
+    text = top_groups_together(view, TEXT_RANKINGS, k, REVERSED_RANKINGS, "order_id", view.count()).select(
         F.col("ranking").alias("report"), "rank", F.col("key").alias("label"),
         F.col("n").cast("double").alias("value"))
     contacts = contacts_of(top_customer_ids(view, k), info).select(
@@ -233,7 +233,8 @@ def average_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_distinct_by(orders_by_state(_relations(spark, data_dir)), "state", "order_id")
+    rel = _relations(spark, data_dir)
+    return count_distinct_by(orders_by_state(rel), "state", "order_id", rows=rel.order_rows)
 
 
 def top_states_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +251,8 @@ def top_states_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_dishes(spark: SparkSession, data_dir: str, course: str) -> DataFrame:
-    return top_groups(_relations(spark, data_dir).known_orders, course, "order_id", TOP_K)
+    rel = _relations(spark, data_dir)
+    return top_groups(rel.known_orders, course, "order_id", TOP_K, rows=rel.order_rows)
 
 
 def top_aperitifs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,8 +294,8 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_dishes_all_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_groups_per_column(_relations(spark, data_dir).known_orders, COURSES, "order_id",
-                                 TOP_K)
+    rel = _relations(spark, data_dir)
+    return top_groups_per_column(rel.known_orders, COURSES, "order_id", TOP_K, rows=rel.order_rows)
 
 
 def state_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.operators import audits, changes, joins, linkage, ranking
-from larder.operators.dedup import distinct_rows, first_occurrences
+from larder.operators.dedup import deal, distinct_rows, first_occurrences
 from larder.operators.dense_ids import assign_dense_ids
 from larder.operators.stats import reconcile_stats, recompute_stats
 from larder.plans.customers import clean
@@ -287,3 +287,20 @@ def test_long_chain_forms_one_component(spark):
     nodes = spark.createDataFrame([(n,) for n in order], "node bigint")
     edges = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
     assert {r["component"] for r in linkage.connected_components(nodes, edges).collect()} == {0}
+
+
+def test_tasks_that_compare_orders_stay_small_as_the_table_grows(spark):
+    df = spark.range(10).withColumnRenamed("id", "order_id")
+    tasks = {n: deal(df, n, "order_id").rdd.getNumPartitions() for n in (10, 3_000_000, 200_000_000, 10**9)}
+    assert tasks == {10: 1, 3_000_000: 31, 200_000_000: 200, 10**9: 501}
+
+
+def test_counts_of_dealt_rows_equal_a_plain_count(spark):
+    data = [("a", "x", 1), ("a", "x", 1), ("a", None, 2), ("b", "y", None), ("b", "x", None), (None, "x", 3), ("a", "y", 3)]
+    df = spark.createDataFrame(data, "state string, dish string, order_id bigint")
+    for key in ("state", "dish"):
+        assert sorted(rows(ranking.count_distinct_by(df, key, "order_id", rows=10**6))) == \
+            sorted(rows(ranking.count_distinct_by(df, key, "order_id")))
+    dealt = ranking.count_distinct_by(df, "state", "order_id", rows=10**6)
+    before_shuffle = dealt._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[1]
+    assert "HashAggregate" not in before_shuffle  # nothing holds whole inputs before rows are dealt
