@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larder import functions as fx
 from larder.operators import joins
+from larder.operators.dedup import deal
 from larder.operators.ranking import (count_distinct_by, rank_groups, top_groups,
                                       top_groups_per_column, top_groups_together)
 from larder.plans.etl import EtlRelations, publish, written
@@ -202,6 +203,12 @@ def orders_by_state(rel: EtlRelations) -> DataFrame:
     return rel.countable_orders(["state"])
 
 
+def _dealt_orders_by_state(rel: EtlRelations) -> DataFrame:
+    """``orders_by_state`` in small tasks: each row makes several offers, and a task holds all that differ."""
+    rows = orders_by_state(rel).select("state", "customer_id", "order_id", "total")
+    return deal(rows, rel.order_rows, "order_id", "customer_id")
+
+
 def report_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _relations(spark, data_dir).published_orders(REPORT_VIEW_COLUMNS[len(ORDER_COLUMNS):])
 
@@ -299,11 +306,11 @@ def top_dishes_all_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_summary_of(orders_by_state(_relations(spark, data_dir)))
+    return state_summary_of(_dealt_orders_by_state(_relations(spark, data_dir)))
 
 
 def state_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_spend_per_customer_of(orders_by_state(_relations(spark, data_dir)))
+    return state_spend_per_customer_of(_dealt_orders_by_state(_relations(spark, data_dir)))
 
 
 def report_end_to_end(spark: SparkSession, data_dir: str,
