@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import joins
-from larder.operators.dedup import distinct_rows
+from larder.operators.dedup import deal, distinct_rows
 from larder.plans import customers as customer_plans
 from larder.schemas import (CARD_COLUMNS, CONTACT_COLUMNS, ORDER_COLUMNS, STATS_COLUMNS,
                             STATS_MEASURES, WIDE_COLUMNS)
@@ -39,13 +39,17 @@ def dedup_stats(stats: DataFrame) -> DataFrame:
 @dataclass
 class EtlRelations:
     """The ETL's relations over the raw inputs. An input is opened, and a relation built, on
-    first use, so a job needs only the inputs it reads."""
+    first use, so a job needs only the inputs it reads.
+
+    ``columnar`` says that inputs are Parquet files, which pack millions of orders into one task's
+    share and know their number of rows; orders are then dealt over more tasks to be compared."""
 
     open_input: Callable[[str], DataFrame]
+    columnar: bool = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "EtlRelations":
-        return cls(partial(raw.read_input, spark, data_dir))
+        return cls(partial(raw.read_input, spark, data_dir), columnar=True)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -69,7 +73,8 @@ class EtlRelations:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return dedup_orders(self.orders_raw)
+        rows = self.orders_raw.select(*ORDER_COLUMNS)
+        return dedup_orders(deal(rows, self.order_rows, "order_id") if self.columnar else rows)
 
     @cached_property
     def order_rows(self) -> int:
@@ -141,7 +146,7 @@ class EtlRelations:
     def only(self, keys: DataFrame) -> "EtlRelations":
         """The relations of the customers in ``keys`` alone; the rest is dropped before any
         other work on orders."""
-        part = EtlRelations(self.open_input)
+        part = EtlRelations(self.open_input)  # few orders are left, so they need no dealing
         part.__dict__.update(
             customers=self.customers.join(keys, "customer_id", "left_semi"),
             orders_raw=self.orders_raw.join(keys, "customer_id", "left_semi"))
@@ -159,7 +164,7 @@ class EtlRelations:
         run_concurrently({name: (lambda df=df, name=name:
                                  df.write.mode("overwrite").parquet(f"{work_dir}/{name}"))
                           for name, df in frames.items()})
-        copy = EtlRelations(self.open_input)
+        copy = EtlRelations(self.open_input, self.columnar)
         copy.__dict__.update({name: df.sparkSession.read.parquet(f"{work_dir}/{name}")
                               for name, df in frames.items()})
         return copy

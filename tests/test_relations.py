@@ -146,3 +146,9 @@ def test_orders_of_known_customers_stay_where_they_are(spark, tmp_path):
         assert "SortMergeJoin" not in orphans._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_orders_are_dealt_by_id_before_they_are_compared(spark, sf_small):
+    orders = EtlRelations.from_dir(spark, sf_small).orders
+    plan = orders._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[1]
