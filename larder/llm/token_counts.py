@@ -70,10 +70,10 @@ def count_pre_tokens(docs: DataFrame, specials: list[str]) -> DataFrame:
                 ids, special, n_bytes, tokens = batch.slice(start, TEXTS_AT_ONCE).columns
                 yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.string()), special, n_bytes], names)
                 found = tokens.flatten().dictionary_encode()
-                distinct = max(len(found.dictionary), 1)
-                pairs, n = np.unique(pc.list_parent_indices(tokens).to_numpy() * distinct + found.indices.to_numpy(),
-                                     return_counts=True)
-                row, token = np.divmod(pairs, distinct)
+                # Rows of one pre-token follow each other, which takes far less room when written.
+                pairs, n = np.unique(found.indices.to_numpy().astype(np.int64) * len(ids)
+                                     + pc.list_parent_indices(tokens).to_numpy(), return_counts=True)
+                token, row = np.divmod(pairs, len(ids))
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(row)), found.dictionary.take(pa.array(token)), pa.array(n),
                      pa.array(np.zeros(len(n), np.int64))], names)
@@ -106,7 +106,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, common: int = 100_000) -> Dat
     spark = docs.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     specials = special_strings(vocabulary)
-    found = written(count_pre_tokens(docs, specials), "pre-tokens")
+    found = written(count_pre_tokens(docs, specials), "pre-tokens", compression="zstd")
     tokens = found.where("token is not null").select("doc_id", "token", "n")
     pieces = written(count_pieces(tokens.groupBy("token").agg(F.sum("n").alias("n")), vocabulary), "pieces")
     # Long pre-tokens stay out of the broadcast table, which bounds its size in bytes too.

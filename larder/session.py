@@ -76,7 +76,7 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``df`` written once to a new folder below the checkpoint root, and read back.
 
     Spark splits a hot key only in a join whose two sides both come straight from a shuffle. A side that
@@ -84,7 +84,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     the other side then spread over many tasks.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 

@@ -254,3 +254,9 @@ def test_secrets_seen_at_many_owners_are_examples(spark):
     assert found[4][0]["live"] and found[5] == []
     clean = {r["doc_id"]: r["text"] for r in secrets.redact_live(docs, F.col("source"), F.col("doc_id")).collect()}
     assert clean[4] == "[secret]\" end" and clean[0] == rows[0][1] and clean[5] is None
+
+
+def test_equal_pre_tokens_are_written_side_by_side(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b")], "doc_id bigint, text string").coalesce(1)
+    found = token_counts.count_pre_tokens(docs, []).where("token is not null").collect()
+    assert [r["token"] for r in found] == ["a", "a", " b", " b"]
