@@ -5,6 +5,9 @@ joins are written so that the order side is always the one Spark's adaptive skew
 allowed to split: inner joins, or outer joins that preserve the order side. Spark splits a hot
 key only where both sides come straight from a shuffle, so callers write the customer side first
 when it is itself a join on the customer key.
+
+A task looks its orders up among its share of the customers (``looked_up``) instead of sorting both, so
+its memory depends on the customers alone, and not on how many orders one of them has.
 """
 
 from __future__ import annotations
@@ -20,6 +23,11 @@ def _null_columns(df: DataFrame, columns) -> list:
     return [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in columns]
 
 
+def looked_up(df: DataFrame) -> DataFrame:
+    """``df`` as the side of a join that each task keeps in memory while the other side streams past."""
+    return df.hint("shuffle_hash")
+
+
 def attach_stats(customers: DataFrame, stats: DataFrame, key: str = "customer_id") -> DataFrame:
     """Left join of customers to (already distinct) statistics rows; unknown keys drop out."""
     return customers.join(stats, key, "left")
@@ -36,11 +44,11 @@ def consolidate(customers_stats: DataFrame, orders: DataFrame,
     they are taken from ``orders``.
     """
     order_cols = [c for c in orders.columns if c != key]
-    matched = customers_stats.join(orders, key, "inner")
+    matched = looked_up(customers_stats).join(orders, key, "inner")
     if order_keys is None:
         order_keys = orders.select(key)
     ordering_keys = order_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    placeholders = (customers_stats.join(ordering_keys, key, "left_anti")
+    placeholders = (customers_stats.join(looked_up(ordering_keys), key, "left_anti")
                     .select(*customers_stats.columns, *_null_columns(orders, order_cols)))
     return matched.unionByName(placeholders)
 
@@ -55,7 +63,7 @@ def orders_and_customers(customers: DataFrame, orders: DataFrame,
     """
     order_cols = [c for c in orders.columns if c != key]
     alone = customers.select(*customers.columns, *_null_columns(orders, order_cols))
-    return customers.join(orders, key).unionByName(alone)
+    return looked_up(customers).join(orders, key).unionByName(alone)
 
 
 def table_orders(wide: DataFrame) -> DataFrame:
@@ -98,4 +106,4 @@ def customer_dimension(info: DataFrame, stats: DataFrame, cards: DataFrame,
 def report_view(orders: DataFrame, dimension: DataFrame, key: str = "customer_id") -> DataFrame:
     """Published orders left-joined to the combined customer-level tables
     (``customer_dimension``): one join for the order-sized side, which it preserves."""
-    return orders.join(dimension, key, "left").select(*REPORT_VIEW_COLUMNS)
+    return orders.join(looked_up(dimension), key, "left").select(*REPORT_VIEW_COLUMNS)
