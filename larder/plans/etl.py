@@ -96,7 +96,7 @@ class EtlRelations:
         """Raw order rows, repeats included, of cleaned customers: enough to count distinct
         orders, and free of the order-sized shuffle that removes repeats."""
         return self.orders_raw.select(*ORDER_COLUMNS).join(
-            self.customers.select("customer_id"), "customer_id", "left_semi")
+            joins.looked_up(self.customers.select("customer_id")), "customer_id", "left_semi")
 
     @cached_property
     def customers_stats(self) -> DataFrame:

@@ -49,6 +49,11 @@ def test_the_house_account_is_split_over_tasks(spark, sf_medium, skew_settings,
     assert "skew=true" in _final_plan(job(spark, sf_medium))
 
 
+@pytest.mark.parametrize("job", [report.state_spend_per_customer, report.top_entrees])
+def test_orders_are_not_sorted_to_find_their_customers(spark, sf_small, skew_settings, job):
+    assert "ShuffledHashJoin" in _final_plan(job(spark, sf_small))
+
+
 def test_a_common_link_key_is_split_over_tasks(spark, skew_settings):
     # A third of the rows share one key.
     people = spark.range(60_000).repartition(16).withColumn(
