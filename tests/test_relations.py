@@ -49,7 +49,8 @@ def test_the_house_account_is_split_over_tasks(spark, sf_medium, skew_settings,
     assert "skew=true" in _final_plan(job(spark, sf_medium))
 
 
-@pytest.mark.parametrize("job", [report.state_spend_per_customer, report.top_entrees])
+@pytest.mark.parametrize("job", [report.state_spend_per_customer, report.top_entrees,
+                                 report.top_appetizers])
 def test_orders_are_not_sorted_to_find_their_customers(spark, sf_small, skew_settings, job):
     assert "ShuffledHashJoin" in _final_plan(job(spark, sf_small))
 
