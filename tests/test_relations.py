@@ -51,7 +51,8 @@ def test_the_house_account_is_split_over_tasks(spark, sf_medium, skew_settings,
 
 @pytest.mark.parametrize("job", [report.state_spend_per_customer, report.top_entrees,
                                  report.top_appetizers, report.orders_per_state,
-                                 report.bottom_states_by_orders, report.top_states_by_orders])
+                                 report.bottom_states_by_orders, report.top_states_by_orders,
+                                 etl.table_orders])
 def test_orders_are_not_sorted_to_find_their_customers(spark, sf_small, skew_settings, job):
     assert "ShuffledHashJoin" in _final_plan(job(spark, sf_small))
 
