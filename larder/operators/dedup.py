@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 100_000
 # Up to so many tasks Spark deals rows straight to files; beyond, it sorts them in memory first.
 UNSORTED_TASKS, MOST_ROWS_PER_TASK = 200, 2_000_000
+# A later join splits a frequent key only between the tasks that its rows come from, so small tables get some too.
+SPLIT_ROWS, SPLIT_TASKS = 5_000, 8
 
 
 def deal(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     """``df``, which has about ``rows`` rows, dealt by ``columns`` over so many tasks that none has to hold
     more than ``MOST_ROWS_PER_TASK``, however large the table is. For rows that seldom repeat in ``columns``."""
     tasks = max(min(1 + rows // ROWS_PER_TASK, UNSORTED_TASKS), 1 + rows // MOST_ROWS_PER_TASK)
-    return df.repartition(tasks, *columns)
+    return df.repartition(max(tasks, min(1 + rows // SPLIT_ROWS, SPLIT_TASKS)), *columns)
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
