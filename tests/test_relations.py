@@ -57,6 +57,12 @@ def test_orders_are_not_sorted_to_find_their_customers(spark, sf_small, skew_set
     assert "ShuffledHashJoin" in _final_plan(job(spark, sf_small))
 
 
+def test_written_orders_are_not_read_from_the_input_again(spark, sf_small, tmp_path):
+    relations = EtlRelations.from_dir(spark, sf_small).materialized(str(tmp_path))
+    assert relations.wide.count() > 0
+    assert "orders_raw" not in relations.__dict__
+
+
 def test_a_common_link_key_is_split_over_tasks(spark, skew_settings):
     # A third of the rows share one key.
     people = spark.range(60_000).repartition(16).withColumn(
