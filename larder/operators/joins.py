@@ -12,6 +12,8 @@ its memory depends on the customers alone, and not on how many orders one of the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +105,8 @@ def customer_dimension(info: DataFrame, stats: DataFrame, cards: DataFrame,
     return (keys.join(info, key, "left").join(stats, key, "left").join(cards, key, "left"))
 
 
-def report_view(orders: DataFrame, dimension: DataFrame, key: str = "customer_id") -> DataFrame:
+def report_view(orders: DataFrame, dimension: DataFrame, key: str = "customer_id",
+                columns: Sequence[str] = REPORT_VIEW_COLUMNS) -> DataFrame:
     """Published orders left-joined to the combined customer-level tables
     (``customer_dimension``): one join for the order-sized side, which it preserves."""
-    return orders.join(looked_up(dimension), key, "left").select(*REPORT_VIEW_COLUMNS)
+    return orders.join(looked_up(dimension), key, "left").select(*columns)

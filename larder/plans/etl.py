@@ -113,8 +113,10 @@ class EtlRelations:
 
     @cached_property
     def tables(self) -> dict[str, DataFrame]:
+        """The four tables to publish. Orders come from the wide relation only if that exists already, as
+        they need no column of their customers but the key."""
         return {
-            "orders": joins.table_orders(self.wide),
+            "orders": joins.table_orders(self.wide) if "wide" in self.__dict__ else self.published_orders(),
             "credit_cards": joins.table_credit_cards(self.customers),
             "customer_info": joins.table_customer_info(self.customers),
             "customer_stats": joins.table_customer_stats(self.customers_stats),
@@ -249,7 +251,7 @@ def publish(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
 
 def publish_tables(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     root = out_root or new_work_dir(spark, "published")
-    relations = EtlRelations.from_dir(spark, data_dir).materialized(f"{root}/_work")
+    relations = EtlRelations.from_dir(spark, data_dir).materialized(f"{root}/_work", ("customers", "stats"))
     return publish(relations.tables, TableStore(spark, f"{root}/tables"))
 
 

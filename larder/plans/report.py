@@ -6,6 +6,8 @@ result, and a ranking over the raw inputs joins only what it counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,14 @@ from larder.sources.table_store import TableStore
 TOP_K = 10
 
 
-def view_of(tables: dict[str, DataFrame]) -> DataFrame:
-    """The report view over published tables; the customer-level ones are combined first."""
-    dimension = written(joins.customer_dimension(
-        tables["customer_info"], tables["customer_stats"], tables["credit_cards"]), "dimension")
-    return joins.report_view(tables["orders"], dimension)
+def view_of(tables: dict[str, DataFrame], columns: Sequence[str] = REPORT_VIEW_COLUMNS) -> DataFrame:
+    """The report view over published tables; the customer-level ones are combined first.
+
+    The view has every row whatever its ``columns`` are; others are neither moved nor written."""
+    dimension = joins.customer_dimension(
+        tables["customer_info"], tables["customer_stats"], tables["credit_cards"])
+    kept = [c for c in dimension.columns if c == "customer_id" or c in columns]
+    return joins.report_view(tables["orders"], written(dimension.select(*kept), "dimension"), columns=columns)
 
 
 def average_spend_of(view: DataFrame) -> DataFrame:
@@ -318,7 +323,7 @@ def report_end_to_end(spark: SparkSession, data_dir: str,
     """Publish the four tables, then run the whole report on the tables read back."""
     root = out_root or new_work_dir(spark, "report")
     store = TableStore(spark, f"{root}/tables")
-    relations = EtlRelations.from_dir(spark, data_dir).materialized(f"{root}/_work")
+    relations = EtlRelations.from_dir(spark, data_dir).materialized(f"{root}/_work", ("customers", "stats"))
     publish(relations.tables, store)
     return report_from_store(store, work_dir=f"{root}/_work")
 
@@ -336,9 +341,9 @@ def report_from_store(store: TableStore, k: int = TOP_K,
     """
     tables = {name: store.read(name) for name in
               ("orders", "customer_info", "customer_stats", "credit_cards")}
-    view = view_of(tables)
+    view = view_of(tables, REPORT_COLUMNS)
     if work_dir:
         spark = view.sparkSession
-        view.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/view")
+        view.write.mode("overwrite").parquet(f"{work_dir}/view")
         view = spark.read.parquet(f"{work_dir}/view")
     return report_rows(view, tables["customer_info"], k)

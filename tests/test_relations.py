@@ -166,3 +166,14 @@ def test_orders_are_dealt_by_id_before_they_are_compared(spark, sf_small):
     orders = EtlRelations.from_dir(spark, sf_small).orders
     plan = orders._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[1]
+
+
+def test_the_report_moves_only_the_columns_that_it_reads(spark, sf_small, tmp_path, monkeypatch):
+    moved = {}
+    for module in (etl, report):
+        monkeypatch.setattr(module, "written", lambda df, label, keep=module.written: moved.update({label: df.columns}) or keep(df, label))
+    full = report.report_rows(report.report_view(spark, sf_small), EtlRelations.from_dir(spark, sf_small).tables["customer_info"])
+    moved.clear()
+    short = report.report_end_to_end(spark, sf_small, str(tmp_path))
+    assert moved == {"customers": ["customer_id"], "dimension": ["customer_id", "state", "total_spent"]}
+    assert sorted(map(str, rows(short))) == sorted(map(str, rows(full)))
